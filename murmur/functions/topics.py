@@ -69,9 +69,10 @@ class TopicDictionary:
         return expr if expr is not None else F.lit(None).cast("int")
 
     def all_topics_of(self, line: Column) -> Column:
-        """Array of every topic with a term in the line, in match order."""
+        """Distinct names of every topic with a term in the line, in match
+        order; the first one is the line's topic."""
         lowered = F.lower(line)
         flags = [F.when(self.matches(lowered, i), F.lit(t)) for i, (_, t, _) in enumerate(self.topics)]
         if not flags:
             return F.array().cast("array<string>")
-        return F.filter(F.array(*flags), lambda x: x.isNotNull())
+        return F.array_distinct(F.filter(F.array(*flags), lambda x: x.isNotNull()))

@@ -9,7 +9,7 @@ from murmur.functions.text import clean_text
 from murmur.functions.timeparts import utc_date, utc_hour
 from murmur.operators.ranking import top_k
 from murmur.operators.sessions import gap_sessions
-from murmur.plans.inputs import current_posts
+from murmur.plans.inputs import CLEAN_SQL, CURRENT_POSTS_CTE, current_posts
 from murmur.sources.tables import read_table
 
 # Default box of posts_in_bounding_box: longitude and latitude ranges.
@@ -115,3 +115,55 @@ def posts_per_language_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     per = posts.groupBy(utc_date("created_at").alias("day"), "lang").agg(F.count(F.lit(1)).alias("posts"))
     w = Window.partitionBy("day")
     return per.withColumn("share", F.col("posts") / F.sum("posts").over(w))
+
+
+# -- SQL statements of the same results, for checking against DuckDB --------
+
+CURRENT_STATUSES_SQL = "WITH " + CURRENT_POSTS_CTE + "\nSELECT * FROM cur"
+
+POSTS_IN_BOX_SQL = "WITH " + CURRENT_POSTS_CTE + """
+SELECT post_id, place.lon AS lon, place.lat AS lat, place.country_code AS country_code FROM cur
+WHERE place IS NOT NULL AND place.lon BETWEEN -130 AND 100 AND place.lat BETWEEN -20 AND 50"""
+
+TOP_POSTING_ACCOUNTS_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+per AS (SELECT user_id, count(*) AS posts, arg_max(screen_name, (created_at, post_id)) AS screen_name FROM cur GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, user_id) AS INTEGER) AS rank, user_id, screen_name, posts,
+       posts / (SELECT count(*) FROM cur) AS share
+FROM per ORDER BY rank LIMIT 10"""
+
+MOST_REPOSTED_ORIGINALS_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+per AS (SELECT retweet_of, count(DISTINCT post_id) AS retweets FROM cur WHERE retweet_of IS NOT NULL GROUP BY retweet_of)
+SELECT CAST(row_number() OVER (ORDER BY retweets DESC, retweet_of) AS INTEGER) AS rank, retweet_of, retweets,
+       retweet_of IN (SELECT post_id FROM statuses) AS original_present
+FROM per ORDER BY rank LIMIT 10"""
+
+SHARED_CLEAN_TEXTS_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+c AS (SELECT post_id, user_id, """ + CLEAN_SQL.format(x="text") + """ AS clean FROM cur WHERE text IS NOT NULL)
+SELECT clean, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS users FROM c
+WHERE clean <> '' GROUP BY clean HAVING count(DISTINCT user_id) >= 2"""
+
+POSTING_SESSIONS_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+g AS (SELECT user_id, created_at,
+             CASE WHEN lag(created_at) OVER w IS NULL OR created_at - lag(created_at) OVER w >= INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS new
+      FROM cur WHERE created_at IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY created_at)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS posts
+FROM s GROUP BY user_id, sid"""
+
+HOURLY_ACTIVE_ACCOUNTS_SQL = "WITH " + CURRENT_POSTS_CTE + """
+SELECT to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS hour, count(DISTINCT post_id) AS posts,
+       count(DISTINCT user_id) AS users
+FROM cur WHERE created_at IS NOT NULL GROUP BY 1"""
+
+HANDLE_CHANGES_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+firsts AS (SELECT user_id, screen_name, min(created_at) AS first_used FROM cur WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, list(screen_name ORDER BY first_used, screen_name) AS names,
+       list(first_used ORDER BY first_used, screen_name)[2] AS first_change
+FROM firsts GROUP BY user_id HAVING count(*) >= 2"""
+
+DAILY_LANGUAGE_SHARE_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+per AS (SELECT CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+               lang, count(*) AS posts
+        FROM cur WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT day, lang, posts, posts / sum(posts) OVER (PARTITION BY day) AS share FROM per"""

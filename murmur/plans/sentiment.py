@@ -20,7 +20,18 @@ from murmur.functions.timeparts import utc_date
 from murmur.functions.topics import TopicDictionary
 from murmur.operators.history import filled_running_totals
 from murmur.operators.ranking import top_k
-from murmur.plans.inputs import current_posts, english_posts, lexicon, lines_of, topic_dictionary
+from murmur.plans.inputs import (
+    CLEAN_SQL,
+    CURRENT_LINES_CTE,
+    CURRENT_POSTS_CTE,
+    LINE_SCORE_CTE,
+    LINE_TOPIC_CTE,
+    current_posts,
+    english_posts,
+    lexicon,
+    lines_of,
+    topic_dictionary,
+)
 from murmur.sources.tables import read_table
 
 POLARITIES = ("positive", "neutral", "negative")
@@ -203,3 +214,107 @@ def topic_dictionary_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.exists(others, lambda o: (o != F.col("low")) & (F.instr(F.col("low"), o) > 0))
     ).select("priority", "topic", "term", F.lit("shadowed").alias("issue"))
     return rep.unionByName(fused).unionByName(shadow)
+
+
+# -- SQL statements of the same results, for checking against DuckDB --------
+
+_ENGLISH_TOPIC_LINES = CURRENT_LINES_CTE + """,
+src AS (SELECT row_number() OVER () AS __id, * FROM cur_lines WHERE lang = 'en'),""" + LINE_TOPIC_CTE + "," + LINE_SCORE_CTE.replace(
+    "FROM src),", "FROM topics),", 1
+).replace("FROM src LEFT JOIN sums", "FROM topics src LEFT JOIN sums")
+
+ENGLISH_LINES_PER_TOPIC_POLARITY_SQL = "WITH " + _ENGLISH_TOPIC_LINES + """
+SELECT topic, polarity, count(*) AS n FROM polar GROUP BY topic, polarity"""
+
+ENGLISH_POSTS_PER_TOPIC_POLARITY_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+src AS (SELECT row_number() OVER () AS __id, post_id, regexp_replace(text, '\\r\\n|\\r|\\n', ' ', 'g') AS line
+        FROM cur WHERE lang = 'en' AND text IS NOT NULL),""" + LINE_TOPIC_CTE + "," + LINE_SCORE_CTE.replace(
+    "FROM src),", "FROM topics),", 1
+).replace("FROM src LEFT JOIN sums", "FROM topics src LEFT JOIN sums") + """
+SELECT topic, polarity, count(*) AS n FROM polar GROUP BY topic, polarity"""
+
+TOPIC_NET_SENTIMENT_SQL = "WITH " + _ENGLISH_TOPIC_LINES + """
+SELECT topic, count(*) FILTER (WHERE polarity = 'positive') AS positive,
+       count(*) FILTER (WHERE polarity = 'neutral') AS neutral,
+       count(*) FILTER (WHERE polarity = 'negative') AS negative,
+       count(*) FILTER (WHERE polarity = 'positive') - count(*) FILTER (WHERE polarity = 'negative') AS net,
+       count(*) AS lines
+FROM polar GROUP BY topic"""
+
+TOPIC_POLARITY_DAILY_RUNNING_TOTALS_SQL = "WITH " + _ENGLISH_TOPIC_LINES + """,
+dated AS (SELECT *, CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day
+          FROM polar WHERE created_at IS NOT NULL),
+bounds AS (SELECT min(CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE)) AS lo,
+                  max(CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE)) AS hi
+           FROM cur WHERE lang = 'en' AND text IS NOT NULL AND created_at IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds),
+counts AS (SELECT topic, polarity, day, count(*) AS n FROM dated GROUP BY 1, 2, 3),
+grid AS (SELECT k.topic, k.polarity, d.day, coalesce(c.n, 0) AS n
+         FROM (SELECT DISTINCT topic, polarity FROM counts) k CROSS JOIN days d
+         LEFT JOIN counts c ON c.topic = k.topic AND c.polarity = k.polarity AND c.day = d.day)
+SELECT topic, polarity, day, n,
+       CAST(sum(n) OVER (PARTITION BY topic, polarity ORDER BY day ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM grid"""
+
+LINE_SCORES_SQL = "WITH " + CURRENT_LINES_CTE + """,
+src AS (SELECT row_number() OVER () AS __id, post_id, line_no, line FROM cur_lines),""" + LINE_SCORE_CTE + """
+SELECT post_id, line_no, compound, polarity FROM polar"""
+
+USER_SENTIMENT_PROFILE_SQL = "WITH " + CURRENT_LINES_CTE + """,
+src AS (SELECT row_number() OVER () AS __id, user_id, line FROM cur_lines WHERE lang = 'en'),""" + LINE_SCORE_CTE + """
+SELECT user_id, count(*) AS lines, avg(compound) AS mean_compound,
+       count(*) FILTER (WHERE polarity = 'positive') AS positive,
+       count(*) FILTER (WHERE polarity = 'negative') AS negative
+FROM polar GROUP BY user_id"""
+
+CLEAN_POST_TEXT_SQL = "WITH " + CURRENT_POSTS_CTE + """
+SELECT post_id, """ + CLEAN_SQL.format(x="text") + """ AS clean FROM cur"""
+
+LINE_TOPICS_SQL = "WITH " + CURRENT_LINES_CTE + """,
+src AS (SELECT row_number() OVER () AS __id, post_id, line_no, line FROM cur_lines),""" + LINE_TOPIC_CTE + """
+SELECT post_id, line_no, topic FROM topics"""
+
+WHOLE_TERM_POSTS_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+terms AS (SELECT DISTINCT priority, lower(term) AS term FROM topic_terms)
+SELECT c.post_id, CAST(min(t.priority) AS INTEGER) AS priority
+FROM cur c JOIN terms t
+  ON regexp_matches(lower(c.text), '(^|[^A-Za-z0-9_])' || regexp_escape(t.term) || '($|[^A-Za-z0-9_])')
+WHERE c.text IS NOT NULL GROUP BY c.post_id"""
+
+TOPIC_COMPETITORS_SQL = "WITH " + CURRENT_LINES_CTE + """,
+src AS (SELECT row_number() OVER () AS __id, post_id, line_no, line FROM cur_lines),""" + LINE_TOPIC_CTE + """,
+all_hits AS (SELECT DISTINCT __id, topic AS competitor FROM topic_hits)
+SELECT t.topic, a.competitor, count(*) AS lines
+FROM topics t JOIN all_hits a ON a.__id = t.__id AND a.competitor <> t.topic
+GROUP BY 1, 2"""
+
+TOPIC_SHARE_DAILY_SQL = "WITH " + CURRENT_LINES_CTE + """,
+src AS (SELECT row_number() OVER () AS __id, line,
+               CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day
+        FROM cur_lines WHERE lang = 'en' AND created_at IS NOT NULL),""" + LINE_TOPIC_CTE + """,
+totals AS (SELECT day, count(*) AS all_lines FROM src GROUP BY day)
+SELECT t.day, t.topic, count(*) AS lines, any_value(a.all_lines) AS all_lines, count(*) / any_value(a.all_lines) AS share
+FROM topics t JOIN totals a USING (day) GROUP BY t.day, t.topic"""
+
+LEXICON_COVERAGE_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+toks AS (SELECT lang, unnest(list_filter(string_split(""" + CLEAN_SQL.format(x="text") + """, ' '), lambda x: length(x) > 1)) AS token
+         FROM cur WHERE text IS NOT NULL)
+SELECT lang, count(*) AS tokens, count(*) FILTER (WHERE token IN (SELECT token FROM lexicon)) AS known,
+       count(*) FILTER (WHERE token IN (SELECT token FROM lexicon)) / count(*) AS coverage
+FROM toks GROUP BY lang"""
+
+TOP_CLEAN_WORDS_SQL = "WITH " + CURRENT_POSTS_CTE + """,
+toks AS (SELECT unnest(list_filter(string_split(""" + CLEAN_SQL.format(x="text") + """, ' '), lambda x: length(x) > 1)) AS word
+         FROM cur WHERE lang = 'en' AND text IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS rank, word, occurrences
+FROM (SELECT word, count(*) AS occurrences FROM toks GROUP BY word) ORDER BY rank LIMIT 100"""
+
+TOPIC_DICTIONARY_ISSUES_SQL = """
+WITH t AS (SELECT priority, topic, term, lower(term) AS low FROM topic_terms)
+SELECT priority, topic, term, 'repeated' AS issue FROM t
+WHERE (SELECT count(*) FROM t t2 WHERE t2.low = t.low) >= 2
+UNION ALL
+SELECT priority, topic, term, 'fused' FROM t WHERE contains(substr(term, 2), '#')
+UNION ALL
+SELECT priority, topic, term, 'shadowed' FROM t
+WHERE EXISTS (SELECT 1 FROM t t2 WHERE t2.low <> t.low AND contains(t.low, t2.low))"""

@@ -19,7 +19,7 @@ from murmur.functions.timeparts import utc_date, utc_hour
 from murmur.operators.history import filled_running_totals
 from murmur.operators.mentions import explode_watch_mentions
 from murmur.operators.ranking import top_k, top_k_per_group
-from murmur.plans.inputs import current_posts, english_posts, topic_dictionary, watch_tags
+from murmur.plans.inputs import CURRENT_TOKENS_CTE, current_posts, english_posts, topic_dictionary, watch_tags
 from murmur.sources.tables import read_table
 
 def by_mentions() -> list:
@@ -234,3 +234,128 @@ def top_mentioned_accounts(spark: SparkSession, base_dir: str, k: int = 10) -> D
     handles = posts.select(F.explode(mention_handles(F.col("text"))).alias("handle"))
     counts = handles.groupBy("handle").agg(F.count(F.lit(1)).alias("mentions"))
     return top_k(counts, k, [F.desc("mentions"), F.asc("handle")])
+
+
+# -- SQL statements of the same results, for checking against DuckDB --------
+
+_WATCH_MENTIONS = CURRENT_TOKENS_CTE + """,
+wm AS (SELECT t.*, lower(t.tok) AS tag FROM cur_tokens t WHERE lower(t.tok) IN (SELECT tag FROM watch))"""
+
+_HASHTAGS = CURRENT_TOKENS_CTE + """,
+ht AS (SELECT t.*, lower(t.tok) AS tag FROM cur_tokens t WHERE t.tok LIKE '#_%')"""
+
+WATCHLIST_TOP_TAGS_ENGLISH_SQL = "WITH " + _WATCH_MENTIONS + """
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, tag) AS INTEGER) AS rank, tag, mentions
+FROM (SELECT tag, count(*) AS mentions FROM wm WHERE lang = 'en' GROUP BY tag)
+ORDER BY rank LIMIT 10"""
+
+WATCHLIST_TOP_TAGS_PER_LANGUAGE_SQL = "WITH " + _WATCH_MENTIONS + """
+SELECT lang, rank, tag, mentions FROM (
+  SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY mentions DESC, tag) AS INTEGER) AS rank, tag, mentions
+  FROM (SELECT lang, tag, count(*) AS mentions FROM wm GROUP BY lang, tag))
+WHERE rank <= 10"""
+
+WATCHLIST_TOP_TAGS_PER_COUNTRY_SQL = "WITH " + _WATCH_MENTIONS + """
+SELECT country_code, rank, tag, mentions FROM (
+  SELECT country_code, CAST(row_number() OVER (PARTITION BY country_code ORDER BY mentions DESC, tag) AS INTEGER) AS rank,
+         tag, mentions
+  FROM (SELECT place.country_code AS country_code, tag, count(*) AS mentions FROM wm
+        WHERE place.country_code IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 5"""
+
+WATCHLIST_TAG_REACH_SQL = "WITH " + _WATCH_MENTIONS + """
+SELECT tag, count(*) AS mentions, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS users
+FROM wm GROUP BY tag"""
+
+WATCHLIST_RETWEET_SHARE_SQL = "WITH " + _WATCH_MENTIONS + """
+SELECT tag, count(*) AS mentions, count(*) FILTER (WHERE retweet_of IS NOT NULL) AS in_retweets,
+       count(*) FILTER (WHERE retweet_of IS NOT NULL) / count(*) AS share
+FROM wm WHERE lang = 'en' GROUP BY tag"""
+
+WATCHLIST_TOP_POSTERS_SQL = "WITH " + _WATCH_MENTIONS + """,
+per AS (SELECT tag, user_id, count(*) AS mentions FROM wm GROUP BY tag, user_id)
+SELECT tag, rank, user_id, mentions, share FROM (
+  SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY mentions DESC, user_id) AS INTEGER) AS rank,
+         user_id, mentions, mentions / sum(mentions) OVER (PARTITION BY tag) AS share
+  FROM per)
+WHERE rank <= 5"""
+
+_HOURLY_WATCH = CURRENT_TOKENS_CTE + """,
+en AS (SELECT * FROM cur WHERE lang = 'en' AND text IS NOT NULL AND created_at IS NOT NULL),
+hours AS (SELECT unnest(generate_series(
+            to_timestamp(floor(epoch(min(created_at)) / 3600) * 3600),
+            to_timestamp(floor(epoch(max(created_at)) / 3600) * 3600), INTERVAL 1 HOUR)) AS hour FROM en),
+wm AS (SELECT to_timestamp(floor(epoch(t.created_at) / 3600) * 3600) AS hour, lower(t.tok) AS tag
+       FROM cur_tokens t WHERE t.lang = 'en' AND t.created_at IS NOT NULL
+         AND lower(t.tok) IN (SELECT tag FROM watch)),
+counts AS (SELECT tag, hour, count(*) AS mentions FROM wm GROUP BY tag, hour),
+grid AS (SELECT tg.tag, h.hour, coalesce(c.mentions, 0) AS mentions
+         FROM (SELECT DISTINCT tag FROM counts) tg CROSS JOIN hours h
+         LEFT JOIN counts c ON c.tag = tg.tag AND c.hour = h.hour),
+hist AS (SELECT tag, hour, mentions,
+                sum(mentions) OVER (PARTITION BY tag ORDER BY hour ROWS UNBOUNDED PRECEDING) AS total FROM grid)"""
+
+WATCHLIST_HOURLY_RUNNING_TOTALS_SQL = "WITH " + _HOURLY_WATCH + """
+SELECT tag, hour, mentions, CAST(total AS BIGINT) AS total FROM hist"""
+
+WATCHLIST_HOURLY_BURST_SCORES_SQL = "WITH " + _HOURLY_WATCH + """,
+scored AS (
+  SELECT tag, hour, mentions,
+         count(*) OVER w AS n_prev, avg(mentions) OVER w AS baseline, stddev_pop(mentions) OVER w AS sd
+  FROM hist WINDOW w AS (PARTITION BY tag ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT tag, hour, mentions, baseline, (mentions - baseline) / sd AS z FROM scored
+WHERE n_prev = 24 AND sd <> 0"""
+
+WATCHLIST_SLIDING_HOUR_COUNTS_SQL = "WITH " + CURRENT_TOKENS_CTE + """,
+wm2 AS (SELECT to_timestamp(floor(epoch(t.created_at) / 900) * 900) AS q, lower(t.tok) AS tag
+        FROM cur_tokens t WHERE t.lang = 'en' AND t.created_at IS NOT NULL AND lower(t.tok) IN (SELECT tag FROM watch))
+SELECT window_start, tag, count(*) AS mentions FROM (
+  SELECT unnest([q - INTERVAL 45 MINUTE, q - INTERVAL 30 MINUTE, q - INTERVAL 15 MINUTE, q]) AS window_start, tag FROM wm2)
+GROUP BY window_start, tag"""
+
+RELAY_TOP_HASH_TOKENS_SQL = """
+WITH toks AS (SELECT lower(unnest(string_split_regex(line, '[ \\r\\n]'))) AS tag FROM relay_lines)
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, tag) AS INTEGER) AS rank, tag, mentions
+FROM (SELECT tag, count(*) AS mentions FROM toks WHERE contains(tag, '#') GROUP BY tag)
+ORDER BY rank LIMIT 10"""
+
+HOURLY_HASHTAG_COUNTS_SQL = "WITH " + _HASHTAGS + """
+SELECT to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS hour, tag, count(*) AS mentions
+FROM ht WHERE created_at IS NOT NULL GROUP BY 1, 2"""
+
+DAILY_TOP_HASHTAGS_SQL = "WITH " + _HASHTAGS + """
+SELECT day, rank, tag, mentions FROM (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY mentions DESC, tag) AS INTEGER) AS rank, tag, mentions
+  FROM (SELECT CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+               tag, count(*) AS mentions
+        FROM ht WHERE created_at IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3"""
+
+HASHTAG_FIRST_USE_SQL = "WITH " + _HASHTAGS + """
+SELECT tag, min(created_at) AS first_seen, arg_min(post_id, (created_at, post_id)) AS first_post_id,
+       count(*) AS mentions, count(DISTINCT post_id) AS posts
+FROM ht WHERE created_at IS NOT NULL GROUP BY tag"""
+
+HASHTAG_PAIR_POSTS_SQL = "WITH " + _HASHTAGS + """,
+per_post AS (SELECT DISTINCT post_id, tag FROM ht)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM per_post a JOIN per_post b ON a.post_id = b.post_id AND a.tag < b.tag
+GROUP BY 1, 2"""
+
+HASHTAG_CASE_SPELLINGS_SQL = "WITH " + _HASHTAGS + """,
+per AS (SELECT tag, tok AS spelling, count(*) AS n FROM ht GROUP BY 1, 2)
+SELECT tag, count(*) AS variants, sum(n)::BIGINT AS mentions, arg_min(spelling, (-n, spelling)) AS top_spelling
+FROM per GROUP BY tag HAVING count(*) >= 2"""
+
+UNMATCHED_TOP_HASHTAGS_SQL = "WITH " + _HASHTAGS + """,
+counts AS (SELECT tag, count(*) AS mentions FROM ht GROUP BY tag),
+unmatched AS (SELECT * FROM counts c
+              WHERE NOT EXISTS (SELECT 1 FROM topic_terms t WHERE contains(c.tag, lower(t.term))))
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, tag) AS INTEGER) AS rank, tag, mentions
+FROM unmatched ORDER BY rank LIMIT 20"""
+
+TOP_MENTIONED_HANDLES_SQL = "WITH " + CURRENT_TOKENS_CTE + """,
+h AS (SELECT lower(regexp_extract(tok, '^@([A-Za-z0-9_]*)', 1)) AS handle FROM cur_tokens WHERE tok LIKE '@%')
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, handle) AS INTEGER) AS rank, handle, mentions
+FROM (SELECT handle, count(*) AS mentions FROM h WHERE handle <> '' GROUP BY handle)
+ORDER BY rank LIMIT 10"""
