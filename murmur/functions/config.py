@@ -31,3 +31,11 @@ def bounded_rows(df: DataFrame, limit: int = MAX_LITERAL_ROWS, what: str = "tabl
 def fits_literal(df: DataFrame, limit: int = MAX_LITERAL_ROWS) -> bool:
     """True when the table is small enough to compile into an expression."""
     return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else
+    unchanged (the join then shuffles both sides)."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if fits_literal(df, limit) else df
