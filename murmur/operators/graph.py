@@ -1,9 +1,11 @@
 """Iterative graph operators as DataFrame joins.
 
 All three loop on the driver over distributed steps; each round is a join
-and an aggregation, and after every round the working table is checkpointed
-(``DataFrame.checkpoint``, into the cluster's checkpoint folder) so lineage,
-and the work replayed after a lost executor, stays bounded.
+and an aggregation, and each round's table is checkpointed
+(``DataFrame.checkpoint``, into the cluster's checkpoint folder).  A round
+reads the previous table twice (for the join and for the change), so
+without the cut the plan would double every round; with it, lineage and the
+work replayed after a lost executor stay one round long.
 
 * ``pagerank`` - weighted PageRank by power iteration, with the rank of
   nodes without out-edges spread evenly over all nodes.
@@ -70,11 +72,10 @@ def pagerank(
         )
         base = (1.0 - damping) / n + damping * dangling / n
         updated = F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
-        new = _cut(
-            ranks.join(contrib, "node", "left").select(
-                "node", updated.alias("rank"), "has_out", F.abs(F.col("rank") - updated).alias("diff")
-            )
+        new = ranks.join(contrib, "node", "left").select(
+            "node", updated.alias("rank"), "has_out", F.abs(F.col("rank") - updated).alias("diff")
         )
+        new = _cut(new)
         change, dangling = new.select(
             F.coalesce(F.sum("diff"), F.lit(0.0)),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
