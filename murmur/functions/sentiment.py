@@ -107,8 +107,8 @@ class Lexicon:
     def _adjusted(self, info: Column) -> Column:
         """Per-word valences after the booster and negator rules.
 
-        ``info`` must be a plain column reference: it is read inside the
-        lambda, and a column is evaluated once per row, not once per word.
+        ``info`` must be a bound value (a column or a lambda variable): it is
+        read inside the per-word lambda.
         """
         damping = F.array(*[F.lit(d) for d in self.damping])
 
@@ -129,38 +129,57 @@ class Lexicon:
         return F.transform(info, adjust)
 
     def _total(self, adjusted: Column, first_contrast: Column) -> Column:
-        """Sum of valences with the contrast-word scaling.
+        """Sum of valences with the contrast-word scaling, ``first_contrast``
+        being the 1-based position of the first contrast word (0 if none)."""
+        def factor_at(i: Column, fc: Column) -> Column:
+            return (
+                F.when(i + 1 < fc, F.lit(self.before_contrast))
+                .when(i + 1 > fc, F.lit(self.after_contrast))
+                .otherwise(F.lit(1.0))
+            )
 
-        ``first_contrast`` is referenced outside the lambda too, which keeps
-        the optimizer from inlining its array scan into the per-word loop.
-        """
-        factor = (
-            lambda i: F.when(i + 1 < first_contrast, F.lit(self.before_contrast))
-            .when(i + 1 > first_contrast, F.lit(self.after_contrast))
-            .otherwise(F.lit(1.0))
+        return let(
+            first_contrast,
+            lambda fc: F.aggregate(
+                F.transform(adjusted, lambda v, i: v * F.when(fc == 0, F.lit(1.0)).otherwise(factor_at(i, fc))),
+                F.lit(0.0),
+                lambda acc, v: acc + v,
+            ),
         )
-        plain = F.aggregate(adjusted, F.lit(0.0), lambda acc, v: acc + v)
-        scaled = F.aggregate(
-            F.transform(adjusted, lambda v, i: v * factor(i)), F.lit(0.0), lambda acc, v: acc + v
+
+    def score(self, line: Column, clean: bool = True) -> Column:
+        """Compound score of ``line`` as a single expression.
+
+        Intermediate values (the words, their lookups, the contrast
+        position, the sum) are bound with :func:`let`, so each is computed
+        once per row however often the rules read it."""
+        text = clean_text(line) if clean else line
+        return let(
+            words(text),
+            lambda ws: let(
+                F.transform(ws, self.lookup),
+                lambda info: let(
+                    self._total(self._adjusted(info), F.array_position(ws, self.contrast_word)),
+                    lambda s: F.round(s / F.sqrt(s * s + F.lit(self.alpha)), 4),
+                ),
+            ),
         )
-        return F.when(first_contrast == 0, plain).otherwise(scaled)
 
     def with_compound(self, df: DataFrame, line: str, out: str = "compound", clean: bool = True) -> DataFrame:
         """Add the compound score of column ``line`` (raw text, or cleaned
-        text when ``clean=False``); a null line scores null."""
-        text = clean_text(F.col(line)) if clean else F.col(line)
-        ws, info, adj, fc = "__words", "__info", "__adjusted", "__first_contrast"
-        scored = (
-            df.withColumn(ws, words(text))
-            .withColumn(info, F.transform(F.col(ws), self.lookup))
-            .withColumn(fc, F.array_position(F.col(ws), self.contrast_word))
-            .withColumn(adj, self._adjusted(F.col(info)))
-        )
-        total = "__total"
-        scored = scored.withColumn(total, self._total(F.col(adj), F.col(fc)))
-        s = F.col(total)
-        score = F.round(s / F.sqrt(s * s + F.lit(self.alpha)), 4)
-        return scored.withColumn(out, score).drop(ws, info, adj, fc, total)
+        text when ``clean=False``); a null line scores null.
+
+        The score is produced by a one-row generator, so it is a plain column
+        afterwards: filters and projections on it never copy the scoring
+        expression into their own predicates."""
+        once = F.array(F.struct(self.score(F.col(line), clean).alias(out)))
+        return df.select("*", F.inline(once))
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once: a one-element array
+    mapped by a lambda, whose variable is bound to the computed value."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def polarity(compound: Column) -> Column:

@@ -20,7 +20,7 @@ from murmur.operators.history import filled_running_totals
 from murmur.operators.mentions import explode_watch_mentions
 from murmur.operators.ranking import top_k, top_k_per_group
 from murmur.plans.inputs import CURRENT_TOKENS_CTE, current_posts, english_posts, topic_dictionary, watch_tags
-from murmur.sources.tables import read_table
+from murmur.sources.tables import read_table, spread
 
 def by_mentions() -> list:
     """Report order: most mentions first, ties by tag."""
@@ -138,15 +138,15 @@ def sliding_watch_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     quarters = mentions.groupBy(F.window("created_at", "15 minutes").start.alias("q"), "tag").agg(
         F.count(F.lit(1)).alias("n")
     )
-    spread = quarters.select(
+    windows = quarters.select(
         "tag", "n", F.explode(F.sequence(F.col("q") - F.expr("INTERVAL 45 MINUTES"), F.col("q"), F.expr("INTERVAL 15 MINUTES"))).alias("window_start")
     )
-    return spread.groupBy("window_start", "tag").agg(F.sum("n").cast("bigint").alias("mentions"))
+    return windows.groupBy("window_start", "tag").agg(F.sum("n").cast("bigint").alias("mentions"))
 
 
 def top_hashtags_all(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` tokens containing ``#`` over every relay line, lower-cased."""
-    lines = read_table(spark, base_dir, "relay_lines").select("line")
+    lines = spread(read_table(spark, base_dir, "relay_lines")).select("line")
     tags = lines.select(F.explode(hash_tokens(F.col("line"))).alias("tag"))
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("mentions"))
     return top_k(counts, k, by_mentions())

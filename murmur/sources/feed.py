@@ -73,9 +73,16 @@ def reason(v: Column) -> Column:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """Add ``__v`` (the parsed message) and ``reason`` to feed rows."""
-    with_v = feed.withColumn("__v", parsed(F.col("value")))
-    return with_v.withColumn("reason", reason(F.col("__v")))
+    """Add ``__v`` (the parsed message) and ``reason`` to feed rows.
+
+    The message is parsed exactly once per row: the parse and the reason are
+    computed inside a one-element generator, so later filters on ``reason``
+    (or on fields read from ``__v``) cannot be pushed below it, which would
+    copy the parse into every predicate."""
+    once = F.transform(
+        F.array(parsed(F.col("value"))), lambda v: F.struct(v.alias("__v"), reason(v).alias("reason"))
+    )
+    return feed.select("*", F.inline(once))
 
 
 def rejected(feed: DataFrame) -> DataFrame:
@@ -158,6 +165,8 @@ def full_texts(feed: DataFrame) -> DataFrame:
 
 def deleted_ids(feed: DataFrame) -> DataFrame:
     """Distinct post ids named by delete notices."""
-    with_v = feed.select(parsed(F.col("value")).alias("__v"))
-    notices = with_v.select(long_at(F.col("__v"), "$.delete.status.id").alias("post_id"))
+    once = F.transform(
+        F.array(parsed(F.col("value"))), lambda v: F.struct(long_at(v, "$.delete.status.id").alias("post_id"))
+    )
+    notices = feed.select(F.inline(once))
     return notices.where(F.col("post_id").isNotNull()).distinct()

@@ -8,6 +8,7 @@ readers always declare it, as file streams must.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PLACE = T.StructType(
@@ -104,6 +105,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split across every core when its scan yields fewer partitions.
+
+    Large tables come as many file splits and pass through unchanged; a
+    table stored as a single row group is read by one task, so heavy per-row
+    text work on it is spread first.  Rows are hash-partitioned on all
+    columns, which is deterministic when a task is retried."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming and df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(c) for c in df.columns])
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
