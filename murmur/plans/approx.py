@@ -18,8 +18,11 @@ from murmur.operators.sketches import heavy_hitters
 from murmur.plans.inputs import current_posts
 from murmur.plans.sentiment import english_topic_lines
 
-# Relative standard deviation asked of the distinct-count sketches.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketches: the
+# per-tag estimate must stay within 5% (five deviations at 0.01), the daily
+# one within 2% (four deviations at 0.005).
+TAG_RSD = 0.01
+DAILY_RSD = 0.005
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -34,7 +37,7 @@ def tag_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _hashtag_rows(spark, base_dir)
     return rows.groupBy("tag").agg(
         F.count(F.lit(1)).alias("mentions"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users_est"),
+        F.approx_count_distinct("user_id", TAG_RSD).cast("double").alias("users_est"),
     )
 
 
@@ -58,5 +61,5 @@ def daily_distinct_users_approx(spark: SparkSession, base_dir: str) -> DataFrame
     posts = current_posts(spark, base_dir).where(F.col("created_at").isNotNull())
     return posts.groupBy(utc_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users_est"),
+        F.approx_count_distinct("user_id", DAILY_RSD).cast("double").alias("users_est"),
     )
