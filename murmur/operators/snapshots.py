@@ -49,9 +49,10 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
     newest = per_snap.groupBy("job").agg(F.max(F.struct("snap_emitted_at", "run_id", "batch_id")).alias("__n")).select(
         "job", "__n.snap_emitted_at", "__n.run_id", "__n.batch_id"
     )
-    # One row per job value: a handful, so the filter side is broadcast.
-    wanted = snapshots.join(F.broadcast(newest), ["job", "run_id", "batch_id"], "left_semi")
-    return compact(wanted).join(F.broadcast(newest), ["job", "run_id", "batch_id"])
+    # One row per job value; adaptive execution broadcasts it from its
+    # measured size, so the snapshot rows are not shuffled for the filter.
+    wanted = snapshots.join(newest, ["job", "run_id", "batch_id"], "left_semi")
+    return compact(wanted).join(newest, ["job", "run_id", "batch_id"])
 
 
 def chart_series(rows: DataFrame, group: list[str], label: Column, value: Column) -> DataFrame:

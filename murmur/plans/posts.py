@@ -61,8 +61,8 @@ def most_retweeted_posts(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
         .agg(F.count(F.lit(1)).alias("retweets"))
     )
     best = top_k(counts, k, [F.desc("retweets"), F.asc("retweet_of")])
-    # Only k originals survive the ranking: probe the stored ids for them
-    # with a broadcast semi-join, then attach the flag.
+    # Only k originals survive the ranking (k is the size bound), so they are
+    # broadcast to probe the stored ids, and the flag is attached.
     stored = read_table(spark, base_dir, "statuses").select(F.col("post_id").alias("retweet_of"))
     found = stored.join(F.broadcast(best.select("retweet_of")), "retweet_of", "left_semi").distinct()
     flagged = best.join(F.broadcast(found.withColumn("found", F.lit(True))), "retweet_of", "left")

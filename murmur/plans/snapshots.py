@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators import snapshots as snap
+from murmur.sources.commits import write_committed
 from murmur.sources.tables import read_table
 
 
@@ -36,6 +37,12 @@ def dashboard_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.select("job", "run_id", "batch_id", F.col("snap_emitted_at").alias("emitted_at"), "labels", "data")
 
 
+def commit_compacted_snapshots(spark: SparkSession, base_dir: str, target_root: str) -> str:
+    """Write the compacted snapshot table as a new committed version under
+    ``target_root`` (see ``murmur.sources.commits``); returns the version."""
+    return write_committed(snapshot_table_compaction(spark, base_dir), target_root)
+
+
 # -- SQL statements of the same results, for checking against DuckDB --------
 
 COMPACTED_SNAPSHOTS_SQL = """

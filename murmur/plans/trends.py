@@ -92,8 +92,9 @@ def tag_top_posters(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame
     per_user = per_post.groupBy("tag", "user_id").agg(F.sum("mentions").cast("bigint").alias("mentions"))
     totals = per_user.groupBy("tag").agg(F.sum("mentions").alias("tag_mentions"))
     best = top_k_per_group(per_user, ["tag"], k, [F.desc("mentions"), F.asc("user_id")])
-    # One row per watch tag: bounded by the watchlist, so broadcasting is safe.
-    joined = best.join(F.broadcast(totals), "tag")
+    # One row per watch tag; adaptive execution broadcasts it once the
+    # aggregate's measured size is known.
+    joined = best.join(totals, "tag")
     return joined.select("tag", "rank", "user_id", "mentions", (F.col("mentions") / F.col("tag_mentions")).alias("share"))
 
 
