@@ -53,13 +53,36 @@ class TopicDictionary:
 
     def topic_of(self, line: Column) -> Column:
         """Topic of a raw line, or null when no term occurs in it."""
-        lowered = F.lower(line)
+        return self.topic_of_lowered(F.lower(line))
+
+    def topic_of_lowered(self, lowered: Column) -> Column:
+        """Topic of an already lower-cased line."""
         expr = None
         for i, (_, topic, _) in enumerate(self.topics):
             cond = self.matches(lowered, i)
             expr = F.when(cond, F.lit(topic)) if expr is None else expr.when(cond, F.lit(topic))
         return expr if expr is not None else F.lit(None).cast("string")
 
+    def with_topic(self, df: DataFrame, line: str, out: str = "topic") -> DataFrame:
+        """Add the topic of column ``line``.
+
+        The lower-cased line and then the topic come out of one-row
+        generators, so each is computed once per line: a later filter on the
+        topic is not pushed below them, where it would repeat the term tests
+        and the lower-casing for every term."""
+        low = df.select("*", F.inline(F.array(F.struct(F.lower(F.col(line)).alias("__low")))))
+        tagged = low.select("*", F.inline(F.array(F.struct(self.topic_of_lowered(F.col("__low")).alias(out)))))
+        return tagged.drop("__low")
+
+    def mentions_any(self, line: Column) -> Column:
+        """True when any dictionary term occurs in the lower-cased line (the
+        keyword filter in front of topic assignment)."""
+        lowered = F.lower(line)
+        cond = F.lit(False)
+        for term in self.terms:
+            cond = cond | lowered.contains(term)
+        return cond
+
     def priority_of(self, line: Column) -> Column:
         lowered = F.lower(line)
         expr = None

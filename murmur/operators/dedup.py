@@ -5,15 +5,17 @@ copies.  ``current_statuses`` keeps, per ``post_id``, the copy with the latest
 ``ingested_at``; ties go to the greatest ``text``, then ``full_text``, then
 the remaining columns in table order, nulls lowest throughout.
 
-The choice is a ``row_number`` window per key with the tie-break order,
-filtered to the first row: one shuffle on the key and one sort.  Spark plans
-the filter as a partial ``WindowGroupLimit`` on the map side as well, so a key
-repeated very many times is cut down to one row per task before the shuffle.
+The choice is a single ``groupBy(key)`` with ``max(struct(...))``: one
+shuffle on the key, with a map-side partial aggregate that already collapses
+exact repeats, so a key repeated very many times is cut down to one row per
+task before the shuffle.  The struct puts the ordering columns first, so
+struct comparison is exactly the tie-break order above.  (A ``row_number``
+window gives the same rows but measured slower in the full jobs.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STATUS_COLUMNS = [
@@ -37,9 +39,9 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     columns in their table order (nulls lowest).  Output keeps ``df``'s
     column order."""
     rest = [c for c in df.columns if c not in key and c not in order]
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
-    ranked = df.withColumn("__rn", F.row_number().over(w))
-    return ranked.where(F.col("__rn") == 1).drop("__rn")
+    ranked = F.struct(*[F.col(c) for c in order + rest])
+    best = df.groupBy(*key).agg(F.max(ranked).alias("__best"))
+    return best.select(*[F.col(c) if c in key else F.col(f"__best.{c}").alias(c) for c in df.columns])
 
 
 def current_statuses(statuses: DataFrame) -> DataFrame:

@@ -24,10 +24,14 @@ def current_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_statuses(read_table(spark, base_dir, "statuses"))
 
 
+def language_filter(posts: DataFrame, languages: tuple[str, ...] = (ENGLISH,)) -> DataFrame:
+    """Posts whose ``lang`` is exactly one of ``languages``."""
+    return posts.where(F.col("lang").isin(*languages))
+
+
 def english_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current posts whose language is exactly ``en`` and whose text is set."""
-    posts = current_posts(spark, base_dir)
-    return posts.where((F.col("lang") == ENGLISH) & F.col("text").isNotNull())
+    return language_filter(current_posts(spark, base_dir)).where(F.col("text").isNotNull())
 
 
 def lines_of(posts: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -40,11 +40,8 @@ def _labelled_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """English lines with their words and dictionary topic (null when none)."""
     lines = lines_of(english_posts(spark, base_dir))
     dictionary = topic_dictionary(spark, base_dir)
-    return lines.select(
-        "post_id",
-        "line_no",
-        dictionary.topic_of(F.col("line")).alias("topic"),
-        words(clean_text(F.col("line"))).alias("words"),
+    return dictionary.with_topic(lines, "line").select(
+        "post_id", "line_no", "topic", words(clean_text(F.col("line"))).alias("words")
     ).where(F.size("words") > 0)
 
 

@@ -41,7 +41,7 @@ def classify_lines(lines: DataFrame, dictionary: TopicDictionary, lex: Lexicon,
     """Keep lines with a topic and add ``topic``, ``compound`` and ``polarity``.
 
     The topic test runs first, so only matching lines are cleaned and scored."""
-    topical = lines.withColumn("topic", dictionary.topic_of(F.col(line))).where(F.col("topic").isNotNull())
+    topical = dictionary.with_topic(lines, line).where(F.col("topic").isNotNull())
     scored = lex.with_compound(topical, line)
     return scored.withColumn("polarity", polarity(F.col("compound")))
 
@@ -71,7 +71,7 @@ def clean_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = lines_of(current_posts(spark, base_dir))
     dictionary = topic_dictionary(spark, base_dir)
-    out = lines.select("post_id", "line_no", dictionary.topic_of(F.col("line")).alias("topic"))
+    out = dictionary.with_topic(lines, "line").select("post_id", "line_no", "topic")
     return out.where(F.col("topic").isNotNull())
 
 
@@ -144,7 +144,7 @@ def topic_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     dated = posts.select(utc_date("created_at").alias("day"), "text")
     lines = lines_of(dated, keep=["day"])
     dictionary = topic_dictionary(spark, base_dir)
-    per = lines.groupBy("day", dictionary.topic_of(F.col("line")).alias("topic")).agg(F.count(F.lit(1)).alias("lines"))
+    per = dictionary.with_topic(lines, "line").groupBy("day", "topic").agg(F.count(F.lit(1)).alias("lines"))
     totals = per.groupBy("day").agg(F.sum("lines").cast("bigint").alias("all_lines"))
     # One row per day: bounded by the calendar span of the data.
     out = per.where(F.col("topic").isNotNull()).join(totals, "day")

@@ -7,6 +7,7 @@ post texts and feed messages are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from murmur.operators.mentions import Watchlist
 from murmur.plans import inputs, streams, ticks
 from murmur.sources import feed as fd
+from murmur.sources.lines import socket_lines, text_lines
 from murmur.sources.tables import FEED_RAW, RELAY_LINES, read_table
 from murmur.streaming import jobs
 from murmur.streaming.sinks import SnapshotSink, read_snapshots
@@ -134,8 +136,6 @@ def feed_msg(post_id, text, user=1):
 
 
 def test_stream_dedup_across_restart(spark, scratch_dir):
-    import datetime as dt
-
     t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
     first = [
         (feed_msg(1, "a", 10), t0),
@@ -168,3 +168,19 @@ def test_relay_lines_law(spark, small_dir):
     expected = ok.select(F.sum(F.size(F.split("text", r"\r\n|\r|\n")))).first()[0]
     assert lines.count() == expected
     assert ok.count() + fd.rejected(feed).count() == feed.count()
+
+
+def test_socket_source_builds_without_connecting(spark):
+    lines = socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["line"]
+    counts = jobs.trend_counts(lines, WATCH)
+    assert counts.isStreaming
+
+
+def test_text_folder_source(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "text")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("#Hoop #hoop x\n#Bets\n")
+    batch = jobs.trend_counts(text_lines(spark, folder, streaming=False), WATCH)
+    assert sorted(map(tuple, batch.collect())) == [("#bets", 1), ("#hoop", 2)]
