@@ -44,14 +44,22 @@ class Watchlist:
         if not self.tags:
             return F.array().cast("array<string>")
         wanted = [F.lit(t) for t in self.tags]
-        return F.filter(F.transform(tokens(text), F.lower), lambda t: t.isin(*wanted))
+        toks = tokens(text)
+        prefixes = {t[:1] for t in self.tags}
+        if len(prefixes) == 1 and not next(iter(prefixes)).isalpha():
+            # Every tag starts with the same symbol (normally '#'), which
+            # lower-casing leaves alone: drop other tokens before lower-casing.
+            first = next(iter(prefixes))
+            toks = F.filter(toks, lambda t: t.startswith(first))
+        return F.filter(F.transform(toks, F.lower), lambda t: t.isin(*wanted))
 
 
 def explode_watch_mentions(df: DataFrame, text: str, watch: DataFrame, out: str = "tag") -> DataFrame:
     """One row per watchlist mention in column ``text``, with ``out`` set to
     the lower-cased tag; the other columns of ``df`` are kept."""
-    if fits_literal(watch, MAX_LITERAL_ROWS):
-        wl = Watchlist.from_table(watch)
+    rows = watch.select("tag").limit(MAX_LITERAL_ROWS + 1).collect()
+    if len(rows) <= MAX_LITERAL_ROWS:
+        wl = Watchlist.of(r["tag"] for r in rows)
         return df.withColumn(out, F.explode(wl.matching(F.col(text))))
     tags = watch.select(F.lower("tag").alias(out)).where(F.col(out).isNotNull()).distinct()
     if fits_literal(tags, BROADCAST_ROWS):
