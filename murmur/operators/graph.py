@@ -45,23 +45,20 @@ def pagerank(
     out-edges.  Iterates until the L1 change is below ``tol``.  Returns
     (node, rank).
 
-    The normalised edge table is hash-partitioned by source once and
-    checkpointed; the rank table keeps the same partitioning, so each round
-    shuffles only the per-destination contributions."""
+    The normalised edge table is checkpointed once.  Each round joins it
+    with the rank table (one row per node): adaptive execution broadcasts the
+    ranks while they are small and otherwise splits skewed partitions, so a
+    node with a huge out-degree is not left to one task."""
     nodes = nodes.select("node").distinct()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    parts = nodes.sparkSession.sparkContext.defaultParallelism
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    norm = _cut(
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).repartition(parts, "src")
-    )
+    norm = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = _cut(
         nodes.join(has_out, "node", "left")
         .select("node", F.lit(1.0 / n).alias("rank"), F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .repartition(parts, "node")
     )
     dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
