@@ -8,13 +8,15 @@ invents a machine-local folder there.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
-# handling, and Arrow for the few pandas-backed steps.
+# handling, Arrow for the few pandas-backed steps, and a disk-backed state
+# store for the streaming jobs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +25,12 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
+    # Streaming state (running totals, seen post ids) in RocksDB rather than
+    # executor heap, checkpointed as change logs.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -45,6 +53,25 @@ def build_session(
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan sizes for batch jobs over ``input_bytes`` of Parquet.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (text decompresses and explodes into lines and tokens, so this leaves
+    room), and adaptive execution coalesces small ones back towards the
+    advisory size.  Scans split files at the same size.  Pass the result to
+    ``build_session(conf=...)``.  Streaming jobs keep the shuffle partition
+    count of their first run as their state partition count (one state store
+    each), so start them with a fixed, modest count (hundreds) instead."""
+    parts = max(200, min(max_partitions, math.ceil(input_bytes / partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the cluster.
 
