@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from murmur.session import ensure_lineage_dir
 
 
+# Largest node count for which the rank table is broadcast each round.
+BROADCAST_NODES = 1_000_000
+
+
 def _cut(df: DataFrame) -> DataFrame:
     ensure_lineage_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -46,9 +50,10 @@ def pagerank(
     (node, rank).
 
     The normalised edge table is checkpointed once.  Each round joins it
-    with the rank table (one row per node): adaptive execution broadcasts the
-    ranks while they are small and otherwise splits skewed partitions, so a
-    node with a huge out-degree is not left to one task."""
+    with the rank table (one row per node): broadcast when the measured node
+    count allows, otherwise a shuffle join in which adaptive execution splits
+    skewed partitions, so a node with a huge out-degree is not left to one
+    task."""
     nodes = nodes.select("node").distinct()
     n = nodes.count()
     if n == 0:
@@ -61,15 +66,19 @@ def pagerank(
         .select("node", F.lit(1.0 / n).alias("rank"), F.coalesce("has_out", F.lit(False)).alias("has_out"))
     )
     dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    # The rank table has one row per node; with n measured, it is broadcast
+    # when small enough, leaving one shuffle (the per-destination sum) a round.
+    small = n <= BROADCAST_NODES
     for _ in range(max_iter):
+        senders = ranks.select(F.col("node").alias("src"), "rank")
         contrib = (
-            norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            norm.join(F.broadcast(senders) if small else senders, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
         updated = F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
-        new = ranks.join(contrib, "node", "left").select(
+        new = ranks.join(F.broadcast(contrib) if small else contrib, "node", "left").select(
             "node", updated.alias("rank"), "has_out", F.abs(F.col("rank") - updated).alias("diff")
         )
         new = _cut(new)
