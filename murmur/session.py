@@ -15,8 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
-# handling, Arrow for the few pandas-backed steps, and a disk-backed state
-# store for the streaming jobs.
+# handling, and Arrow for the few pandas-backed steps.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,8 +24,15 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
-    # Streaming state (running totals, seen post ids) in RocksDB rather than
-    # executor heap, checkpointed as change logs.
+}
+
+# Streaming state in RocksDB instead of executor heap, checkpointed as change
+# logs.  Worth it for large key sets (the seen post ids of the feed
+# de-duplication, trend counts over every tag); the counting jobs over a
+# watchlist or a topic dictionary keep a few dozen keys and start faster on
+# the default store.  Pass as ``build_session(conf=LARGE_STATE_CONF)``; the
+# provider of a checkpoint cannot change after its first run.
+LARGE_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
