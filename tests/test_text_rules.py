@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from murmur.functions.sentiment import Lexicon, polarity
 from murmur.functions.text import clean_text, hashtags, mention_handles, split_lines, tokens
 from murmur.functions.topics import TopicDictionary
-from murmur.operators.mentions import Watchlist
+from murmur.functions.config import MAX_LITERAL_ROWS
+from murmur.operators.mentions import Watchlist, explode_watch_mentions
 from murmur.sources import feed as fd
 
 WATCH = Watchlist.of(["#Hoop", "#hoopPlayoffs", "#Bets", "#hoop"])
@@ -202,3 +203,18 @@ def test_bad_day_name_gives_null_time(spark):
     msg = '{"id": 1, "created_at": "Xyz Mar 01 12:00:00 +0000 2026", "text": "hi"}'
     df = spark.createDataFrame([(msg, None)], "value string, received_at timestamp")
     assert fd.parse_posts(df).first()["created_at"] is None
+
+
+def test_large_watchlist_uses_join_and_agrees(spark):
+    # Made-up posts; the watchlist is padded past the literal bound.
+    posts = spark.createDataFrame(
+        [("#Hoop and #hoop",), ("#bets, #Bets",), ("none",), (None,), ("#t5 #T5",)], "text string"
+    )
+    small = spark.createDataFrame([("#Hoop",), ("#BETS",), ("#t5",)], "tag string")
+    big = small.unionByName(spark.createDataFrame([(f"#pad{i}",) for i in range(MAX_LITERAL_ROWS + 10)], "tag string"))
+
+    def counts(watch):
+        rows = explode_watch_mentions(posts, "text", watch).groupBy("tag").count().collect()
+        return sorted(map(tuple, rows))
+
+    assert counts(big) == counts(small) == [("#bets", 1), ("#hoop", 2), ("#t5", 2)]
