@@ -1,0 +1,80 @@
+"""Topic assignment for dictionaries too large to compile into an expression.
+
+The line's topic is the smallest (priority, topic) among terms that occur as
+substrings of the lower-cased line.  Instead of testing every term against
+every line, an index join finds the candidates:
+
+1. Work on distinct lower-cased line texts (repeated lines, such as an
+   automated account's score lines, are resolved once).
+2. In each text keep only the positions where some term's first character
+   occurs, and take the ``k`` characters starting there (``k`` is the
+   shortest term length, at most 4).
+3. Equi-join those k-grams with the terms' first ``k`` characters; the term
+   table is broadcast when its measured size allows.
+4. Keep candidates whose term really occurs at that position, and take the
+   smallest (priority, topic) per text.
+5. Join the result back to the lines on the lower-cased text (adaptive
+   execution splits hot texts).
+
+The result equals the compiled ``CASE`` chain of ``TopicDictionary``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from murmur.functions.config import broadcast_if_small
+
+MAX_GRAM = 4
+
+
+def with_topic_index(df: DataFrame, line: str, terms: DataFrame, out: str = "topic") -> DataFrame:
+    """Add the topic of column ``line`` using the ``terms(priority, topic, term)`` table."""
+    low_terms = (
+        terms.where(F.col("priority").isNotNull() & F.col("topic").isNotNull() & F.col("term").isNotNull())
+        .select("priority", "topic", F.lower("term").alias("term"))
+        .where(F.length("term") > 0)
+        .distinct()
+    )
+    stats = low_terms.agg(F.min(F.length("term")).alias("k"), F.collect_set(F.substring("term", 1, 1)).alias("firsts")).first()
+    if stats["k"] is None:
+        return df.withColumn(out, F.lit(None).cast("string"))
+    k = min(MAX_GRAM, int(stats["k"]))
+    firsts = sorted(stats["firsts"])
+    keyed = broadcast_if_small(low_terms.withColumn("gram", F.substring("term", 1, k)))
+
+    with_low = df.withColumn("__low", F.lower(F.col(line)))
+    texts = with_low.select("__low").where(F.col("__low").isNotNull()).distinct()
+    positions = F.when(
+        F.length("__low") >= k, F.sequence(F.lit(1), F.length("__low") - k + 1)
+    ).otherwise(F.array().cast("array<int>"))
+    starts = F.filter(positions, lambda p: F.substring(F.col("__low"), p, 1).isin(*[F.lit(c) for c in firsts]))
+    grams = texts.select("__low", F.explode(starts).alias("pos")).select(
+        "__low", "pos", F.expr(f"substring(__low, pos, {k})").alias("gram")
+    )
+    hits = grams.join(keyed, "gram").where(F.expr("substring(__low, pos, length(term)) = term"))
+    best = hits.groupBy("__low").agg(F.min(F.struct("priority", "topic")).alias("__best")).select(
+        "__low", F.col("__best.topic").alias(out)
+    )
+    return with_low.join(best, "__low", "left").drop("__low")
+
+
+class TopicIndex:
+    """A topic dictionary kept as a table, for sizes past the literal bound.
+
+    Offers ``with_topic`` for batch DataFrames; the column-level methods of
+    ``TopicDictionary`` need the compiled form."""
+
+    def __init__(self, terms: DataFrame):
+        self.terms = terms
+
+    @property
+    def topics(self) -> list[tuple[int, str]]:
+        rows = self.terms.select("priority", "topic").distinct().orderBy("priority", "topic").collect()
+        return [(r["priority"], r["topic"]) for r in rows]
+
+    def with_topic(self, df: DataFrame, line: str, out: str = "topic") -> DataFrame:
+        if df.isStreaming:
+            raise ValueError("a dictionary past the literal bound serves batch jobs only")
+        return with_topic_index(df, line, self.terms, out)

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions.config import MAX_LITERAL_ROWS
 from murmur.functions.sentiment import Lexicon
 from murmur.functions.text import split_lines
 from murmur.functions.topics import TopicDictionary
 from murmur.operators.dedup import current_statuses
+from murmur.operators.topic_index import TopicIndex
 from murmur.sources.tables import read_table
 
 ENGLISH = "en"
@@ -46,8 +48,14 @@ def watch_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "watch_tags")
 
 
-def topic_dictionary(spark: SparkSession, base_dir: str) -> TopicDictionary:
-    return TopicDictionary.from_table(read_table(spark, base_dir, "topic_terms"))
+def topic_dictionary(spark: SparkSession, base_dir: str) -> TopicDictionary | TopicIndex:
+    """The topic dictionary, compiled into expressions when it is within the
+    literal bound, else kept as a table for the index join."""
+    terms = read_table(spark, base_dir, "topic_terms").select("priority", "topic", "term")
+    rows = terms.limit(MAX_LITERAL_ROWS + 1).collect()
+    if len(rows) <= MAX_LITERAL_ROWS:
+        return TopicDictionary.from_rows([(r["priority"], r["topic"], r["term"]) for r in rows])
+    return TopicIndex(terms)
 
 
 def lexicon(spark: SparkSession, base_dir: str) -> Lexicon:

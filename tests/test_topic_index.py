@@ -1,0 +1,47 @@
+"""The index join for large topic dictionaries against the compiled form."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from murmur.functions.config import MAX_LITERAL_ROWS
+from murmur.functions.topics import TopicDictionary
+from murmur.operators.topic_index import TopicIndex, with_topic_index
+from murmur.plans import inputs, sentiment
+from murmur.sources.tables import read_table
+
+
+def test_index_join_equals_compiled(spark, small_dir, odd_dir):
+    for base in (small_dir, odd_dir):
+        terms = read_table(spark, base, "topic_terms")
+        lines = inputs.lines_of(inputs.current_posts(spark, base)).select("post_id", "line_no", "line")
+        compiled = TopicDictionary.from_table(terms).with_topic(lines, "line")
+        indexed = with_topic_index(lines, "line", terms)
+        assert sorted(map(tuple, compiled.collect())) == sorted(map(tuple, indexed.collect()))
+
+
+def test_short_terms_and_edges(spark):
+    # Made-up dictionary with a one-letter term and a term longer than some lines.
+    terms = spark.createDataFrame([(1, "A", "#a"), (2, "B", "b"), (3, "C", "#longterm")], "priority int, topic string, term string")
+    lines = spark.createDataFrame([("x#A",), ("b",), ("",), (None,), ("#LONGTERM!",), ("#lo",)], "line string")
+    got = sorted((r["line"] or "", r["topic"] or "") for r in with_topic_index(lines, "line", terms).collect())
+    want = sorted((r["line"] or "", r["topic"] or "") for r in TopicDictionary.from_table(terms).with_topic(lines, "line").collect())
+    assert got == want
+
+
+def test_large_dictionary_runs_the_batch_job(spark, small_dir, scratch_dir):
+    base = os.path.join(scratch_dir, "tables")
+    for name in ("statuses", "lexicon", "modifiers"):
+        read_table(spark, small_dir, name).write.parquet(os.path.join(base, f"{name}.parquet"))
+    real = read_table(spark, small_dir, "topic_terms")
+    # Padding terms that occur in no post push the table past the literal bound.
+    pad = spark.range(MAX_LITERAL_ROWS + 5).select(
+        F.lit(9).cast("int").alias("priority"), F.lit("Pad").alias("topic"), F.concat(F.lit("#zzpad"), F.col("id")).alias("term")
+    )
+    real.unionByName(pad).write.parquet(os.path.join(base, "topic_terms.parquet"))
+    assert isinstance(inputs.topic_dictionary(spark, base), TopicIndex)
+    got = sorted(map(tuple, sentiment.topic_sentiment_batch(spark, base).collect()))
+    want = sorted(map(tuple, sentiment.topic_sentiment_batch(spark, small_dir).collect()))
+    assert got == want
