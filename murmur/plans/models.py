@@ -25,11 +25,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.functions.config import broadcast_if_small
 from murmur.functions.text import clean_text, words
-from murmur.plans.inputs import current_posts, english_posts, lines_of, topic_dictionary
+from murmur.plans.inputs import current_posts, english_posts, lexicon, lines_of, topic_dictionary
 from murmur.plans.trends import hashtag_count_history
-from murmur.sources.tables import read_table
 
 HASHED_FEATURES = 1 << 14
 HELD_OUT_SHARE = 0.2
@@ -128,23 +126,25 @@ def mention_volume_forecast(spark: SparkSession, base_dir: str, days: int = 7) -
 def lexicon_expansion(spark: SparkSession, base_dir: str, min_lines: int = 20) -> DataFrame:
     """Estimated valence of frequent words missing from the lexicon.
 
-    Each English line with lexicon words gets the mean valence of those
-    words; an unknown word (not a lexicon or modifier word) seen in at least
-    ``min_lines`` such lines gets the mean of their scores."""
-    lex = read_table(spark, base_dir, "lexicon").select("token", "valence")
-    mods = read_table(spark, base_dir, "modifiers").select("token")
-    lines = lines_of(english_posts(spark, base_dir)).select(
-        "post_id", "line_no", F.array_distinct(words(clean_text(F.col("line")))).alias("ws")
+    Each English line with lexicon words gets the mean valence of its
+    distinct lexicon words; an unknown word (neither a lexicon nor a modifier
+    word) seen in at least ``min_lines`` such lines gets the mean of their
+    scores.  Lines are scored from their own word arrays with the compiled
+    lexicon, so the only shuffle is the per-word aggregate."""
+    lex = lexicon(spark, base_dir)
+    lines = lines_of(english_posts(spark, base_dir)).select(F.array_distinct(words(clean_text(F.col("line")))).alias("ws"))
+    looked = lines.select("ws", F.transform("ws", lex.lookup).alias("info"))
+    per_line = F.struct(
+        F.aggregate(
+            F.filter(F.transform("info", lambda x: x["v"]), lambda v: v.isNotNull()),
+            F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
+            lambda acc, v: F.struct((acc["s"] + v).alias("s"), (acc["n"] + 1).alias("n")),
+        ).alias("known"),
+        F.filter(F.arrays_zip("ws", "info"), lambda p: p["info"].isNull()).alias("unknown"),
     )
-    toks = lines.select("post_id", "line_no", F.explode("ws").alias("token"))
-    # The lexicon and modifier tables are small configuration tables: once
-    # their size is checked they are broadcast, keeping the token rows in place.
-    lex, mods = broadcast_if_small(lex), broadcast_if_small(mods)
-    known = toks.join(lex, "token")
-    line_score = known.groupBy("post_id", "line_no").agg(F.avg("valence").alias("score"))
-    unknown = toks.join(lex.select("token"), "token", "left_anti").join(mods, "token", "left_anti")
-    scored = unknown.join(line_score, ["post_id", "line_no"])
-    out = scored.groupBy(F.col("token").alias("word")).agg(
-        F.count(F.lit(1)).alias("lines"), F.avg("score").alias("valence_est")
+    scored = looked.select(F.inline(F.array(per_line))).where(F.col("known.n") > 0)
+    unknown = scored.select(
+        (F.col("known.s") / F.col("known.n")).alias("score"), F.explode(F.transform("unknown", lambda p: p["ws"])).alias("word")
     )
+    out = unknown.groupBy("word").agg(F.count(F.lit(1)).alias("lines"), F.avg("score").alias("valence_est"))
     return out.where(F.col("lines") >= min_lines)
