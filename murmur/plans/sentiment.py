@@ -247,11 +247,12 @@ dated AS (SELECT *, CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400)
 bounds AS (SELECT min(CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE)) AS lo,
                   max(CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE)) AS hi
            FROM cur WHERE lang = 'en' AND text IS NOT NULL AND created_at IS NOT NULL),
-days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds),
 counts AS (SELECT topic, polarity, day, count(*) AS n FROM dated GROUP BY 1, 2, 3),
-grid AS (SELECT k.topic, k.polarity, d.day, coalesce(c.n, 0) AS n
-         FROM (SELECT DISTINCT topic, polarity FROM counts) k CROSS JOIN days d
-         LEFT JOIN counts c ON c.topic = k.topic AND c.polarity = k.polarity AND c.day = d.day)
+key_days AS (SELECT topic, polarity,
+                    CAST(unnest(generate_series((SELECT lo FROM bounds), (SELECT hi FROM bounds), INTERVAL 1 DAY)) AS DATE) AS day
+             FROM (SELECT DISTINCT topic, polarity FROM counts)),
+grid AS (SELECT k.topic, k.polarity, k.day, coalesce(c.n, 0) AS n
+         FROM key_days k LEFT JOIN counts c ON c.topic = k.topic AND c.polarity = k.polarity AND c.day = k.day)
 SELECT topic, polarity, day, n,
        CAST(sum(n) OVER (PARTITION BY topic, polarity ORDER BY day ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
 FROM grid"""

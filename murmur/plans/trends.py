@@ -283,16 +283,16 @@ WHERE rank <= 5"""
 
 _HOURLY_WATCH = CURRENT_TOKENS_CTE + """,
 en AS (SELECT * FROM cur WHERE lang = 'en' AND text IS NOT NULL AND created_at IS NOT NULL),
-hours AS (SELECT unnest(generate_series(
-            to_timestamp(floor(epoch(min(created_at)) / 3600) * 3600),
-            to_timestamp(floor(epoch(max(created_at)) / 3600) * 3600), INTERVAL 1 HOUR)) AS hour FROM en),
+bounds AS (SELECT to_timestamp(floor(epoch(min(created_at)) / 3600) * 3600) AS lo,
+                  to_timestamp(floor(epoch(max(created_at)) / 3600) * 3600) AS hi FROM en),
 wm AS (SELECT to_timestamp(floor(epoch(t.created_at) / 3600) * 3600) AS hour, lower(t.tok) AS tag
        FROM cur_tokens t WHERE t.lang = 'en' AND t.created_at IS NOT NULL
          AND lower(t.tok) IN (SELECT tag FROM watch)),
 counts AS (SELECT tag, hour, count(*) AS mentions FROM wm GROUP BY tag, hour),
-grid AS (SELECT tg.tag, h.hour, coalesce(c.mentions, 0) AS mentions
-         FROM (SELECT DISTINCT tag FROM counts) tg CROSS JOIN hours h
-         LEFT JOIN counts c ON c.tag = tg.tag AND c.hour = h.hour),
+tag_hours AS (SELECT tag, unnest(generate_series((SELECT lo FROM bounds), (SELECT hi FROM bounds), INTERVAL 1 HOUR)) AS hour
+              FROM (SELECT DISTINCT tag FROM counts)),
+grid AS (SELECT g.tag, g.hour, coalesce(c.mentions, 0) AS mentions
+         FROM tag_hours g LEFT JOIN counts c ON c.tag = g.tag AND c.hour = g.hour),
 hist AS (SELECT tag, hour, mentions,
                 sum(mentions) OVER (PARTITION BY tag ORDER BY hour ROWS UNBOUNDED PRECEDING) AS total FROM grid)"""
 
