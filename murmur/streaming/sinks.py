@@ -2,11 +2,12 @@
 
 ``SnapshotSink`` is the ``foreachBatch`` function of job A and job B.  Each
 micro-batch hands it the whole running state (complete output mode); it
-keeps the report rows (top k, or every key), writes them to the snapshot
+keeps the report rows (top k, or every key) and writes them to the snapshot
 table in the stored snapshot layout
-``(run_id, job, batch_id, emitted_at, label, n)``, partitioned by
-``batch_id`` with dynamic partition overwrite, so a replayed batch replaces
-its own rows and never duplicates them.  Optionally it prints the console
+``(run_id, job, batch_id, emitted_at, label, n)``.  Each write of a batch
+goes to its own folder ``batch_id=N/attempt=<stamp>``; readers keep only the
+newest attempt of every batch, so a replayed batch replaces its rows without
+duplicating them and without deleting anything.  Optionally it prints the console
 report and hands aligned label/count lists to a publisher callback.  Only
 the bounded report (at most ``limit`` rows) ever reaches the driver.
 """
@@ -14,6 +15,8 @@ the bounded report (at most ``limit`` rows) ever reaches the driver.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,14 +29,19 @@ from murmur.operators.snapshots import LABEL_WIDTH
 Publisher = Callable[[int, str, str], None]
 
 
-def write_batch_partition(df: DataFrame, path: str) -> None:
-    """Overwrite only the ``batch_id`` partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+def write_batch_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt of that batch."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.drop("batch_id").write.parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+
+
+def read_batches(spark, path: str) -> DataFrame:
+    """Rows of a table written by ``write_batch_attempt``: for every batch,
+    those of its newest attempt, with ``batch_id`` as a BIGINT column."""
+    df = spark.read.option("basePath", path).parquet(path)
+    df = df.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
+    newest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 @dataclass
@@ -64,9 +72,8 @@ class SnapshotSink:
             F.current_timestamp().alias("emitted_at"),
             "label",
             "n",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        write_batch_partition(snapshot, self.path)
+        write_batch_attempt(snapshot, self.path, batch_id)
         if self.console or self.publisher is not None:
             # The report is bounded by ``limit``; it is the only data collected.
             rows = report.collect()
@@ -88,5 +95,4 @@ def console_text(rows, spark) -> str:
 
 def read_snapshots(spark, path: str) -> DataFrame:
     """The snapshot table written by ``SnapshotSink``, in the stored layout."""
-    df = spark.read.parquet(path)
-    return df.select("run_id", "job", F.col("batch_id").cast("bigint").alias("batch_id"), "emitted_at", "label", "n")
+    return read_batches(spark, path).select("run_id", "job", "batch_id", "emitted_at", "label", "n")

@@ -19,7 +19,7 @@ from murmur.sources import feed as fd
 from murmur.sources.lines import socket_lines, text_lines
 from murmur.sources.tables import FEED_RAW, RELAY_LINES, read_table
 from murmur.streaming import jobs
-from murmur.streaming.sinks import SnapshotSink, read_snapshots
+from murmur.streaming.sinks import SnapshotSink, read_batches, read_snapshots
 
 WATCH = Watchlist.of(["#Hoop", "#Bets", "#hoop"])
 
@@ -157,7 +157,7 @@ def test_stream_dedup_across_restart(spark, scratch_dir):
     run()
     write_file(spark, second, FEED_RAW, src, "f1", 1)
     run()
-    out = spark.read.parquet(root + "/out").select("post_id", "user_id").collect()
+    out = read_batches(spark, root + "/out").select("post_id", "user_id").collect()
     assert sorted(map(tuple, out)) == [(1, 10), (2, 20), (3, 30)]
 
 
