@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import exact, language, mixing, outliers, sentence_pieces, token_lists
+from murmur.llm import exact, language, mixing, near, outliers, repeats, sentence_pieces, token_lists
 from murmur.llm.tables import documents, in_fold
 from murmur.session import scratch_root
 
@@ -69,3 +69,14 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.train(docs.where(~in_fold("doc_id", 5)))
     found = language.predict_language(docs, model).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", in_fold("doc_id", 5).alias("held_out"), "lang_pred", "score")
+
+
+def near_equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its group of near-equal texts and its number of links in it."""
+    return near.near_duplicate_groups(documents(spark, base_dir)).select(F.col("id").alias("doc_id"), "class_id", "n_links")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur elsewhere are removed."""
+    cut = repeats.remove_repeats(documents(spark, base_dir)).withColumnRenamed("id", "doc_id")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -31,7 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-_BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * _U64(0x9E3779B97F4A7C15))
+BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * _U64(0x9E3779B97F4A7C15))
 
 
 class _Powers:
@@ -49,7 +49,7 @@ class _Powers:
             )
 
 
-_POWERS = _Powers()
+POWERS = _Powers()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,10 +90,10 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     edge = bounds[1:][filled] - 1
     ends[edge] = inside[edge]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    _POWERS.grow(n + 1)
+    POWERS.grow(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODE[LOWER[data]] * _POWERS.up[:n], out=sums[1:])
-    hashes = mix((sums[last + 1] - sums[first]) * _POWERS.down[first] + (last - first).astype(np.uint64))
+    np.cumsum(BYTE_CODE[LOWER[data]] * POWERS.up[:n], out=sums[1:])
+    hashes = mix((sums[last + 1] - sums[first]) * POWERS.down[first] + (last - first).astype(np.uint64))
     return hashes, np.searchsorted(first, bounds)
 
 
