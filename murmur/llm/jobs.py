@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import exact, language, mixing, near, outliers, repeats, sentence_pieces, token_lists
+from murmur.llm import (
+    backoff_lm,
+    exact,
+    language,
+    mixing,
+    near,
+    outliers,
+    repeats,
+    sentence_pieces,
+    token_lists,
+    toxicity,
+)
 from murmur.llm.tables import documents, in_fold
 from murmur.session import scratch_root
 
@@ -80,3 +91,21 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document once strings of 400 bytes that occur elsewhere are removed."""
     cut = repeats.remove_repeats(documents(spark, base_dir)).withColumnRenamed("id", "doc_id")
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that has not seen the labels of the held-out fifth."""
+    docs = documents(spark, base_dir)
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic").where(~in_fold("doc_id", 5))
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    found = toxicity.score_toxicity(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", in_fold("doc_id", 5).alias("held_out"), "score", "predicted")
+
+
+def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    docs = documents(spark, base_dir)
+    scored = backoff_lm.score_texts(docs, docs.where(~in_fold("doc_id", 10))).withColumnRenamed("id", "doc_id")
+    return scored.select(
+        "doc_id", in_fold("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
