@@ -13,7 +13,6 @@ word's margin is a sum over its triples.
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,12 +32,14 @@ _SPACED = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
 _GAPS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 
 
+ALPHABET = 64
+
+
 class _Letters(dict):
-    """Characters as bytes 1 to 26 by their base letter a-z, 27 for all others."""
+    """Characters as small numbers: a-z are 1 to 26, all other letters share 27 to 63."""
 
     def __missing__(self, code: int) -> int:
-        base = unicodedata.normalize("NFD", chr(code))[0]
-        self[code] = ord(base) - 96 if "a" <= base <= "z" else 27
+        self[code] = code - 96 if 97 <= code <= 122 else 27 + code % (ALPHABET - 27)
         return self[code]
 
 
@@ -54,7 +55,7 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for a, b in _GAPS:
         if b < width:
             first, second, third = letters[:, : width - b], letters[:, a : width - b + a], letters[:, b:]
-            codes.append((first * 28 + second) * 28 + third)
+            codes.append((first * ALPHABET + second) * ALPHABET + third)
             weights.append(np.where(third > 0, DECAY ** (b + 1), 0.0))
     codes, weights = np.concatenate(codes, axis=1), np.concatenate(weights, axis=1)
     # A triple that a word has several times counts once, with the sum of its weights.
@@ -72,12 +73,15 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Similarity, 0 to 1, of each word to each landmark."""
     codes, weights = triples(landmarks)
-    table = np.zeros((28**3, len(landmarks)), dtype=np.float32)
-    np.add.at(table, (codes, np.arange(len(landmarks))[:, None]), weights)
+    known, at = np.unique(codes, return_inverse=True)
+    place = np.zeros(ALPHABET**3, dtype=np.int64)  # row 0 is for triples that no landmark has
+    place[known] = np.arange(1, len(known) + 1)
+    table = np.zeros((len(known) + 1, len(landmarks)), dtype=np.float32)
+    np.add.at(table, (at.reshape(codes.shape) + 1, np.arange(len(landmarks))[:, None]), weights)
     found = []
     for at in range(0, len(words), 1024):
         codes, weights = triples(words[at : at + 1024])
-        found.append(sum(table[codes[:, k]] * weights[:, k, None] for k in range(codes.shape[1])))
+        found.append(sum(table[place[codes[:, k]]] * weights[:, k, None] for k in range(codes.shape[1])))
     return np.concatenate(found)
 
 
@@ -154,6 +158,23 @@ def _margins(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([*batch.columns[1:], found], names=[*batch.schema.names[1:], "margin"])
 
 
+def _fit(blamed: list[str], typical: list[str]) -> ToxicityModel:
+    """Machine that tells the blamed words from the typical ones."""
+    alike, landmarks = kernel(blamed, blamed), []
+    for i in range(len(blamed)):
+        if len(landmarks) < LANDMARKS and not (alike[i, landmarks] > 0.7).any():
+            landmarks.append(i)
+    landmarks = [blamed[i] for i in landmarks] + typical[:: max(1, len(typical) // LANDMARKS)][:LANDMARKS]
+    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
+    image = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+    features = kernel(blamed + typical, landmarks) @ image
+    machine = train_machine(features, np.arange(len(features)) < len(blamed))
+    codes, weights = triples(landmarks)
+    table = np.zeros(ALPHABET**3)
+    np.add.at(table, codes, weights * (image @ machine[:-1])[:, None])
+    return ToxicityModel(table, float(machine[-1]))
+
+
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", texts_per_class: int = 4000) -> ToxicityModel:
     """Learn from about ``texts_per_class`` texts of each label (0 or 1), chosen by a hash of the text."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")).dropna()
@@ -163,7 +184,7 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     sample = stored(sample, "labelled-texts")
     totals = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(totals) < 2:
-        return ToxicityModel(np.zeros(28**3), -1.0)
+        return ToxicityModel(np.zeros(ALPHABET**3), -1.0)
     counts = sample.mapInArrow(_word_labels, "word string, toxic long, clean long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
@@ -171,32 +192,34 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     more = ((F.col("toxic") + 0.5) / totals[1]) / ((F.col("clean") + 0.5) / totals[0])
     least = max(3, totals[1] // 40)
     blamed = counts.where((more >= 8) & (F.col("toxic") >= least)).orderBy(F.desc(F.col("toxic") * F.log(more)), "word")
-    blamed = [r["word"] for r in blamed.limit(3000).collect()]
+    blamed = blamed.select("word", "toxic").limit(1000).collect()
+    blamed, toxic_counts = [r["word"] for r in blamed], [r["toxic"] for r in blamed]
     clean = counts.where((more < 2) & (F.col("clean") > 0))
     typical = clean.orderBy(F.xxhash64("word")).limit(15_000).unionByName(clean.orderBy(F.desc("clean"), "word").limit(3000))
     typical = [r["word"] for r in typical.select("word").distinct().orderBy("word").collect()]
     if not blamed or not typical:
-        return ToxicityModel(np.zeros(28**3), -1.0)
+        return ToxicityModel(np.zeros(ALPHABET**3), -1.0)
 
-    landmarks: list[str] = []
-    for word in blamed:
-        if len(landmarks) < LANDMARKS and (not landmarks or kernel([word], landmarks).max() < 0.7):
-            landmarks.append(word)
-    landmarks += typical[:: max(1, len(typical) // LANDMARKS)][:LANDMARKS]
-    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
-    image = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    codes, weights = triples(landmarks)
-    model = ToxicityModel(np.zeros(28**3), 0.0)
-    for _ in range(2):
-        features = kernel(blamed + typical, landmarks) @ image
-        machine = train_machine(features, np.arange(len(features)) < len(blamed))
-        table = np.zeros(28**3)
-        np.add.at(table, codes, weights * (image @ machine[:-1])[:, None])
-        model = ToxicityModel(table, float(machine[-1]))
-        # The clean words that come closest to the border join the second training.
-        shared = labelled.sparkSession.sparkContext.broadcast(model)
-        hard = clean.select("word", F.col("word").alias("name")).mapInArrow(lambda b, s=shared: _margins(s, b), "name string, margin double")
-        typical = sorted({*typical, *(r["name"] for r in hard.orderBy(F.desc("margin"), "name").limit(4000).collect())})
+    spark = labelled.sparkSession.sparkContext
+    for last in (False, True):
+        model = _fit(blamed, typical)
+        if last:
+            break
+        # The clean words that come closest to the border join the second training,
+        # and a word is not to blame if clean texts often have words much like it.
+        shared = spark.broadcast(model)
+        hard = clean.select("word", F.col("word").alias("name"), "clean", "toxic").mapInArrow(
+            lambda batches: _margins(shared, batches), "name string, clean long, toxic long, margin double"
+        )
+        hard = hard.orderBy(F.desc("margin"), "name").limit(4000).collect()
+        alike = kernel([r["name"] for r in hard], blamed) > 0.7
+        among = kernel(blamed, blamed) > 0.7
+        clean_texts = alike.T @ np.array([r["clean"] for r in hard]) / totals[0]
+        toxic_texts = among @ np.array(toxic_counts) / totals[1]
+        fair = toxic_texts > 3 * clean_texts
+        if fair.any():
+            blamed = [word for word, ok in zip(blamed, fair, strict=True) if ok]
+        typical = sorted({*typical, *(r["name"] for r in hard)}.difference(blamed))
 
     shared = labelled.sparkSession.sparkContext.broadcast(model)
     judged = sample.mapInArrow(lambda b: _margins(shared, b), "toxic int, margin double").toPandas().sort_values("margin")
