@@ -139,7 +139,12 @@ def _partial_pass(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     )
     closing = near.select(F.col("source").alias("closed_source"), chosen.alias("closing"))
     closed = open_.join(closing, F.col("source").eqNullSafe(F.col("closed_source")), "left").select(
-        "source", "source_size", "target", "passes", "below", F.coalesce("closing", F.array()).alias("closing")
+        "source",
+        "source_size",
+        "target",
+        "passes",
+        F.when(F.col("part") > 0, F.col("below")).otherwise(0).alias("below"),
+        F.coalesce("closing", F.array()).alias("closing"),
     )
     return stored(closed, "targets")
 
