@@ -9,8 +9,8 @@ work replayed after a lost executor stay one round long.
 
 * ``pagerank`` - weighted PageRank by power iteration, with the rank of
   nodes without out-edges spread evenly over all nodes.
-* ``connected_components`` - smallest node id per component by min-label
-  propagation.
+* ``connected_components`` - smallest node id per component by passing on
+  smaller labels and jumping along them.
 * ``chain_roots`` - for parent links (replies, reposts), each node's root
   and its distance to it, by pointer jumping: every round each pointer
   jumps to its target's pointer, so a chain of length d resolves in about
@@ -88,34 +88,37 @@ def pagerank(
         ).first()
         ranks = new.drop("diff")
         if change < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds; raise max_iter or tol")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component (smallest node id) of every node of undirected ``edges(a, b)``.
 
-    Returns (node, component)."""
+    Every round, an edge between two labels offers the smaller one to the node
+    and to the node its label names, and labels then jump to their label's own
+    label.  Rounds grow with the logarithm of the longest path and run until no
+    label changes.  Returns (node, component)."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).where(F.col("u") != F.col("v")).distinct()
+    ).distinct()
     both = _cut(both)
-    labels = _cut(both.select(F.col("u").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_iter):
-        offers = both.join(labels.select(F.col("node").alias("u"), F.col("component").alias("offer")), "u").groupBy(
-            F.col("v").alias("node")
-        ).agg(F.min("offer").alias("offer"))
-        new = labels.join(offers, "node", "left").select(
-            "node",
-            F.least("component", F.coalesce("offer", F.col("component"))).alias("component"),
-            (F.coalesce(F.col("offer"), F.col("component")) < F.col("component")).alias("changed"),
+    labels = _cut(both.groupBy(F.col("u").alias("node")).agg(F.min(F.least("u", "v")).alias("component")))
+    both = both.where(F.col("u") != F.col("v"))
+    while True:
+        sent = labels.select(F.col("node").alias("u"), F.col("component").alias("offer"))
+        held = labels.select(F.col("node").alias("v"), F.col("component").alias("held"))
+        better = both.join(sent, "u").join(held, "v").where(F.col("offer") < F.col("held"))
+        offers = better.select(F.explode(F.array("v", "held")).alias("node"), "offer")
+        offers = offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        hooked = labels.join(offers, "node", "left").select(
+            "node", "component", F.least("component", F.coalesce("offer", "component")).alias("next")
         )
-        new = _cut(new)
-        changed = new.where("changed").count()
+        jumps = hooked.select(F.col("node").alias("next"), F.col("next").alias("jumped"))
+        new = _cut(hooked.join(jumps, "next").select("node", F.col("jumped").alias("component"), (F.col("jumped") != F.col("component")).alias("changed")))
         labels = new.drop("changed")
-        if changed == 0:
-            break
-    return labels
+        if new.where("changed").isEmpty():
+            return labels
 
 
 def chain_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:

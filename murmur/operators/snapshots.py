@@ -77,7 +77,7 @@ def console_report(snapshots: DataFrame) -> DataFrame:
         "run_id",
         "batch_id",
         F.row_number().over(w).cast("int").alias("line_no"),
-        F.format_string(f"%-{LABEL_WIDTH}s %d", F.col("label"), F.col("n")).alias("text"),
+        F.concat("label", F.repeat(F.lit(" "), F.lit(LABEL_WIDTH) - F.char_length("label")), F.lit(" "), "n").alias("text"),
     )
     banners = per_label.groupBy("run_id", "batch_id").agg(F.max("emitted_at").alias("t")).select(
         "run_id",

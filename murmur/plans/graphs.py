@@ -3,6 +3,8 @@ and topic labels spread over the hashtag co-occurrence graph."""
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,7 @@ def retweet_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def topic_propagation(spark: SparkSession, base_dir: str, max_rounds: int = 10) -> DataFrame:
+def topic_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic labels for hashtags: dictionary matches first, then rounds of
     weighted votes from labelled co-occurring hashtags.
 
@@ -106,7 +108,7 @@ def topic_propagation(spark: SparkSession, base_dir: str, max_rounds: int = 10)
             pairs.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("nbr"), F.col("posts").alias("w"))
         )
     )
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):
         votes = (
             edges.join(labels.select(F.col("tag").alias("nbr"), "topic"), "nbr")
             .join(labels.select("tag"), "tag", "left_anti")

@@ -36,7 +36,11 @@ def parsed(value: Column) -> Column:
     """The message as a VARIANT when it is a JSON object; null when it is not
     valid JSON, not an object, or carries text after the closing brace."""
     ends_clean = F.regexp_like(value, F.lit(r"\}[ \t\r\n]*$"))
-    return F.when(ends_clean, F.try_parse_json(value))
+    # The parser stops after the first value, so the message is read as the first
+    # of two: anything left behind it breaks the pair.
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+    alone = lambda v: F.when(json_type(v, "$[1]") == "STRING", F.variant_get(v, "$[0]", "variant"))
+    return F.when(ends_clean, F.get(F.transform(F.array(pair), alone), F.lit(0)))
 
 
 def json_type(v: Column, path: str) -> Column:

@@ -162,3 +162,9 @@ def test_threads_and_cascades(spark, small_dir, pointer, job):
         want = sorted((r, len(ds), max(ds)) for r, ds in per.items())
     got = sorted(map(tuple, getattr(graphs, job)(spark, small_dir).collect()))
     assert got == want and len(got) > 0
+
+
+def test_a_long_chain_is_one_component(spark):
+    order = sorted(range(300), key=lambda i: (i * 7919) % 300)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {r["component"] for r in connected_components(edges).collect()} == {0}
