@@ -119,15 +119,19 @@ def _partial_pass(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         )
         open_ = stored(found, "partial-pass")
     # A gap smaller than the next document is left; of the documents after it, the largest that fit close it.
+    # If one that does not fit overshoots by less than what is still missing, it comes on top.
     fits = F.col("s.source").eqNullSafe(F.col("o.source")) & (F.col("s.place") >= F.col("o.below")) & (
-        F.col("s.size") <= F.col("o.missing")
+        F.col("s.size") < 2 * F.col("o.missing")
     )
     near = sizes.where("size > 0").alias("s").join(F.broadcast(open_).alias("o"), fits).select("s.*", "o.missing")
-    next_ones = F.row_number().over(Window.partitionBy("source").orderBy("place", "size")) <= CLOSING
-    near = near.withColumn("near", next_ones).where("near").groupBy("source").agg(
+    side = Window.partitionBy("source", F.col("size") <= F.col("missing")).orderBy("place", "size")
+    near = near.withColumn("near", F.row_number().over(side) <= CLOSING).where("near").groupBy("source").agg(
         F.max("missing").alias("gap"),
         F.sort_array(F.collect_set(F.struct("size", "place")), asc=False).alias("near"),
     )
+    over = lambda s: F.filter(
+        "near", lambda d: (d["size"] > s["gap"]) & (d["size"] < 2 * s["gap"]) & ~F.array_contains(s["places"], d["place"])
+    )
     chosen = F.aggregate(
         "near",
         F.struct(F.col("gap"), F.array().cast("array<long>").alias("places")),
@@ -135,7 +139,7 @@ def _partial_pass(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             d["size"] <= s["gap"],
             F.struct((s["gap"] - d["size"]).alias("gap"), F.concat(s["places"], F.array(d["place"])).alias("places")),
         ).otherwise(s),
-        lambda s: s["places"],
+        lambda s: F.concat(s["places"], F.transform(F.slice(F.array_sort(over(s)), 1, 1), lambda d: d["place"])),
     )
     closing = near.select(F.col("source").alias("closed_source"), chosen.alias("closing"))
     closed = open_.join(closing, F.col("source").eqNullSafe(F.col("closed_source")), "left").select(

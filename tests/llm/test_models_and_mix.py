@@ -43,8 +43,9 @@ def test_outliers_are_rejected(spark):
 
 def test_mix_meets_targets(odd_docs, no_docs):
     drawn = mixing.draw_mix(odd_docs).collect()
-    sizes, taken, targets = Counter(), Counter(), {}
+    sizes, taken, targets, largest = Counter(), Counter(), {}, Counter()
     for r in drawn:
+        largest[r.source] = max(largest[r.source], r["size"])
         assert len(r.draws) <= 3
         sizes[r.source] += r["size"]
         taken[r.source] += r["size"] * len(r.draws)
@@ -61,7 +62,9 @@ def test_mix_meets_targets(odd_docs, no_docs):
         full |= above
     for s in order:
         assert math.isclose(targets[s], share.get(s, 3 * sizes[s]), rel_tol=1e-9)
-        assert abs(taken[s] - targets[s]) <= 0.05 * targets[s] + 60
+        # A document larger than what is missing is taken or left, whichever comes nearer.
+        missed, closest = abs(taken[s] - targets[s]), 0.05 * targets[s] + 60
+        assert missed <= (largest[s] / 2 if largest[s] > targets[s] else closest)
     again = mixing.draw_mix(odd_docs).collect()
     key = lambda r: (str(r.id), r.place, str(r.draws))
     assert sorted(map(key, drawn)) == sorted(map(key, again))
