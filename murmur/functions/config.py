@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 
 # Largest configuration table compiled into an expression.
-MAX_LITERAL_ROWS = 5000
+MAX_LITERAL_ROWS = 100_000
 
 
 class ConfigTooLarge(ValueError):

@@ -8,6 +8,8 @@ codegen-friendly expression that short-circuits at the first matching topic.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,21 @@ from pyspark.sql import functions as F
 
 from murmur.functions.config import bounded_rows
 
+# Most terms tested by generated code; a longer list is one literal array.
+CHAINED_TERMS = 100
+
+
+def contains_any(text: Column, terms: Sequence[str]) -> Column:
+    """True when one of ``terms`` is a substring of ``text``; null for a null text."""
+    if len(terms) > CHAINED_TERMS:
+        listed = F.from_json(F.lit(json.dumps(list(terms))), "array<string>")
+        once = F.transform(F.array(text), lambda t: F.exists(listed, lambda term: t.contains(term)))
+        return F.element_at(once, 1)
+    cond = F.lit(False)
+    for term in terms:
+        cond = cond | text.contains(term)
+    return cond
+
 
 @dataclass(frozen=True)
 class TopicDictionary:
@@ -46,10 +63,12 @@ class TopicDictionary:
 
     def matches(self, lowered: Column, topic_index: int) -> Column:
         """True when a term of the i-th topic is a substring of ``lowered``."""
-        cond = F.lit(False)
-        for term in self.topics[topic_index][2]:
-            cond = cond | lowered.contains(term)
-        return cond
+        return contains_any(lowered, self.topics[topic_index][2])
+
+    def without_terms(self, line: Column) -> Column:
+        """The lower-cased line with every hashtag or other token that holds a term left out."""
+        tokens = F.split(F.lower(line), r"\s+")
+        return F.array_join(F.filter(tokens, lambda token: ~contains_any(token, self.terms)), " ")
 
     def topic_of(self, line: Column) -> Column:
         """Topic of a raw line, or null when no term occurs in it."""
@@ -77,11 +96,7 @@ class TopicDictionary:
     def mentions_any(self, line: Column) -> Column:
         """True when any dictionary term occurs in the lower-cased line (the
         keyword filter in front of topic assignment)."""
-        lowered = F.lower(line)
-        cond = F.lit(False)
-        for term in self.terms:
-            cond = cond | lowered.contains(term)
-        return cond
+        return contains_any(F.lower(line), self.terms)
 
     def priority_of(self, line: Column) -> Column:
         lowered = F.lower(line)

@@ -35,11 +35,15 @@ SEED = 7
 
 
 def _labelled_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """English lines with their words and dictionary topic (null when none)."""
+    """English lines with their dictionary topic (null when none) and their
+    words outside dictionary terms.
+
+    The lines to predict have no term, so the model must neither learn from
+    terms nor be measured on them."""
     lines = lines_of(english_posts(spark, base_dir))
     dictionary = topic_dictionary(spark, base_dir)
     return dictionary.with_topic(lines, "line").select(
-        "post_id", "line_no", "topic", words(clean_text(F.col("line"))).alias("words")
+        "post_id", "line_no", "topic", words(clean_text(dictionary.without_terms(F.col("line")))).alias("words")
     ).where(F.size("words") > 0)
 
 

@@ -187,25 +187,16 @@ def tag_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
 def tag_cooccurrence_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per unordered pair of different hashtags appearing together.
 
-    Pairs are built per post from its sorted distinct tags with array
-    functions, so no self-join on the post key is needed."""
+    Each of a post's sorted distinct tags is paired with those after it, one
+    row at a time, so no self-join is needed and no task holds all pairs of a
+    post."""
     posts = current_posts(spark, base_dir).where(F.col("text").isNotNull())
     tagsets = posts.select(F.array_sort(F.array_distinct(hashtags(F.col("text")))).alias("tags")).where(
         F.size("tags") >= 2
     )
-    pairs = tagsets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "tags",
-                    lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))),
-                )
-            )
-        ).alias("p")
-    )
-    return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
-        F.count(F.lit(1)).alias("posts")
-    )
+    firsts = tagsets.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = firsts.select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def tag_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
