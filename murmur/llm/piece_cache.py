@@ -47,7 +47,7 @@ class PieceCache:
     def _learn(self, pieces: set[str]) -> None:
         if len(self.ids) + len(pieces) > self.limit:
             self.ids.clear()
-        alone = sorted(p for p in pieces if self._stands_alone(p))
+        alone = [p for p in pieces if self._stands_alone(p)]
         self.ids.update(dict.fromkeys(pieces))
         groups = [alone[i : i + PIECES_PER_TEXT] for i in range(0, len(alone), PIECES_PER_TEXT)]
         lead = "" if self.first_is_marked else " "
@@ -67,20 +67,20 @@ class PieceCache:
         """The ids of each text."""
         split = [text.split(" ") for text in texts]
         heads = [""] * len(texts) if self.first_is_marked else [pieces.pop(0) for pieces in split]
-        new = set().union(*split).difference(self.ids)
+        found = [list(map(self.ids.get, pieces)) for pieces in split]
+        gaps = [[i for i, ids in enumerate(parts) if ids is None] for parts in found]
+        new = {pieces[i] for pieces, missing in zip(split, gaps, strict=True) for i in missing}.difference(self.ids)
         if new:
-            known = len(self.ids)
             self._learn(new)
-            if len(self.ids) < known + len(new):
-                self._learn(set().union(*split).difference(self.ids))
         if len(self.heads) > self.limit // 10:
             self.heads.clear()
         if fresh := [h for h in set(heads).difference(self.heads)]:
             self.heads.update(zip(fresh, self._whole(fresh), strict=True))
         out: list[bytes | None] = []
-        for head, pieces in zip(heads, split, strict=True):
-            parts = [self.ids[p] for p in pieces]
-            whole = None in parts or (head and head[-1].isspace())
+        for head, pieces, parts, missing in zip(heads, split, found, gaps, strict=True):
+            for i in missing:
+                parts[i] = self.ids.get(pieces[i])
+            whole = any(parts[i] is None for i in missing) or (head and head[-1].isspace())
             out.append(None if whole else self.heads[head] + b"".join(parts))
         rest = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(rest, self._whole([texts[i] for i in rest]), strict=True):

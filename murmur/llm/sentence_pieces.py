@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -140,9 +141,52 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
+class PieceTexts:
+    """Texts of ids, joined from what the library makes of each piece.
+
+    Ids outside the vocabulary, and byte pieces that form no character, leave
+    their text to the library."""
+
+    def __init__(self, tokenizer: Tokenizer, model: PieceModel) -> None:
+        self.tokenizer, self.dummy_prefix = tokenizer, model.dummy_prefix
+        # A piece is decoded behind another one, as the first space of a text is dropped.
+        lead = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN)
+        before = len(tokenizer.decode([lead], skip_special_tokens=False))
+        decoded = tokenizer.decode_batch([[lead, i] for i in range(len(model.pieces))], skip_special_tokens=False)
+        self.parts = np.array(
+            [
+                bytes([int(piece[3:5], 16)]) if kind == BYTE else text[before:].encode()
+                for (piece, _, kind), text in zip(model.pieces, decoded, strict=True)
+            ],
+            dtype=object,
+        )
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of each run ``ids[bounds[k]:bounds[k + 1]]``."""
+        known = not len(ids) or (ids.min() >= 0 and ids.max() < len(self.parts))
+        parts = self.parts[ids].tolist() if known else []
+        texts = []
+        for first, past in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            try:
+                if not known:
+                    raise ValueError("an id outside the vocabulary")
+                text = b"".join(parts[first:past]).decode()
+                texts.append(text[1:] if self.dummy_prefix and text.startswith(" ") else text)
+            except ValueError:
+                texts.append(self.tokenizer.decode(ids[first:past].tolist(), skip_special_tokens=False))
+        return texts
+
+
+@lru_cache(maxsize=1)
+def piece_decoder(data: bytes) -> PieceTexts:
+    """Decoder of a serialised model, kept between the tasks of a worker."""
+    model = parse_model(data)
+    return PieceTexts(build_tokenizer(model), model)
+
+
 @lru_cache(maxsize=1)
-def piece_encoder(data: bytes) -> tuple[Tokenizer, Callable[[list[str]], list[bytes]]]:
-    """Tokenizer and text encoder of a serialised model, kept between the tasks of a worker."""
+def piece_encoder(data: bytes) -> Callable[[list[str]], list[bytes]]:
+    """Text encoder of a serialised model, kept between the tasks of a worker."""
     model = parse_model(data)
     tokenizer = build_tokenizer(model)
     if tokenizer.pre_tokenizer is None or not model.dummy_prefix:
@@ -151,8 +195,8 @@ def piece_encoder(data: bytes) -> tuple[Tokenizer, Callable[[list[str]], list[by
             found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-        return tokenizer, plain
-    return tokenizer, PieceCache(tokenizer, SPACE, first_is_marked=True).encode
+        return plain
+    return PieceCache(tokenizer, SPACE, first_is_marked=True).encode
 
 
 def encode_pieces(
@@ -163,7 +207,7 @@ def encode_pieces(
     at = names.index(text_column)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder = piece_encoder(model)
+        encoder = piece_encoder(model)
         for batch in batches:
             for first in range(0, len(batch), TEXTS_PER_CALL):
                 rows = batch.slice(first, TEXTS_PER_CALL)
@@ -185,11 +229,13 @@ def decode_pieces(
     at = names.index(ids_column)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = piece_encoder(model)
+        decoder = piece_decoder(model)
         for batch in batches:
             for first in range(0, len(batch), TEXTS_PER_CALL):
                 rows = batch.slice(first, TEXTS_PER_CALL)
-                texts = tokenizer.decode_batch([x or [] for x in rows.column(at).to_pylist()], skip_special_tokens=False)
+                lists = rows.column(at)
+                bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))])
+                texts = decoder.decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), bounds)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*names, text_column])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField(text_column, StringType())]))
