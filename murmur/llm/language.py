@@ -21,6 +21,7 @@ from murmur.llm.tables import stored
 
 UNKNOWN = "und"
 LONGEST = 4
+WORDS_PER_STEP = 4096
 _LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -29,39 +30,53 @@ class LanguageModel:
     """Log frequencies of words and n-grams per language, with a cache of scored words."""
 
     def __init__(self, languages: list[str], words: dict[str, list[float]], grams: dict[str, list[float]]) -> None:
-        self.languages, self.words, self.grams = languages, words, grams
+        self.languages = languages
+        self.words = {word: place for place, word in enumerate(words, 1)}
+        self.grams = {gram: place for place, gram in enumerate(grams)}
+        # Row 0 is for tokens without a letter.
+        self.word_table = np.array([[0.0] * len(languages), *words.values()], dtype=np.float32)
+        self.gram_table = np.array(list(grams.values()))
         self._reset()
 
     def _reset(self) -> None:
         self.places: dict[str, int] = {}
-        self.used = 1
-        self.table = np.zeros((1 << 12, len(self.languages)), dtype=np.float32)
-
-    def word_scores(self, word: str) -> list[float]:
-        """Relative log frequency of a word in each language; zeros if nothing in it is known."""
-        if word in self.words:
-            return self.words[word]
-        marked, at, sums, steps = f"^{word}$", 0, np.zeros(len(self.languages)), 0
-        while at < len(marked):
-            for n in range(LONGEST, 0, -1):
-                if (gram := marked[at : at + n]) in self.grams:
-                    sums += self.grams[gram]
-                    steps += 1
-                    break
-            at += 1
-        return (sums / max(steps, 1)).tolist()
+        self.table, self.used = self.word_table, len(self.word_table)
+
+    def gram_scores(self, words: list[str]) -> np.ndarray:
+        """Relative log frequency of unseen words in each language, one row a word; zeros if nothing in it is known."""
+        places, steps = [], []
+        for word in words:
+            marked, before = f"^{word}$", len(places)
+            for at in range(len(marked)):
+                for past in range(min(at + LONGEST, len(marked)), at, -1):
+                    if (place := self.grams.get(marked[at:past])) is not None:
+                        places.append(place)
+                        break
+            steps.append(len(places) - before)
+        steps = np.array(steps, dtype=np.int64)
+        scores, known = np.zeros((len(words), len(self.languages))), steps > 0
+        if known.any():
+            firsts = (np.cumsum(steps) - steps)[known]
+            scores[known] = np.add.reduceat(self.gram_table[places], firsts, axis=0) / steps[known, None]
+        return scores
 
     def _learn(self, tokens: set[str]) -> None:
         if len(self.places) + len(tokens) > 1_000_000:
             self._reset()
         while self.used + len(tokens) > len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        unseen: list[str] = []
         for token in tokens:
             word = _NOT_LETTERS.sub("", token)
-            self.places[token] = self.used if word else 0
-            if word:
-                self.table[self.used] = self.word_scores(word)
-                self.used += 1
+            place = self.words.get(word) if word else 0
+            if place is None:
+                place = self.used + len(unseen)
+                unseen.append(word)
+            self.places[token] = place
+        for at in range(0, len(unseen), WORDS_PER_STEP):
+            part = unseen[at : at + WORDS_PER_STEP]
+            self.table[self.used : self.used + len(part)] = self.gram_scores(part)
+            self.used += len(part)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its share of the likelihood over all languages."""
