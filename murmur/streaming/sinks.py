@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.timeparts import utc_text
@@ -65,7 +65,8 @@ class SnapshotSink:
         return rows.select(self.label.alias("label"), self.value.cast("bigint").alias("n"))
 
     def __call__(self, state: DataFrame, batch_id: int) -> None:
-        report = self.report(state)
+        # Kept, so that the state behind it is computed once for all outputs.
+        report = self.report(state).persist()
         snapshot = report.select(
             F.lit(self.run_id).cast("bigint").alias("run_id"),
             F.lit(self.job).alias("job"),
@@ -73,16 +74,28 @@ class SnapshotSink:
             "label",
             "n",
         )
-        write_batch_attempt(snapshot, self.path, batch_id)
-        if self.console or self.publisher is not None:
-            # The report is bounded by ``limit``; it is the only data collected.
-            rows = report.collect()
-            if self.console:
-                print(console_text(rows, state.sparkSession))
-            if self.publisher is not None:
-                labels = [r["label"] for r in rows]
-                data = [r["n"] for r in rows]
-                self.publisher(batch_id, json.dumps(labels), json.dumps(data))
+        try:
+            write_batch_attempt(snapshot, self.path, batch_id)
+            if self.console or self.publisher is not None:
+                # The report is bounded by ``limit``; it is the only data collected.
+                rows = report.collect()
+                if self.console:
+                    print(console_text(rows, state.sparkSession))
+                if self.publisher is not None:
+                    self.publisher(batch_id, json.dumps([r["label"] for r in rows]), json.dumps([r["n"] for r in rows]))
+        finally:
+            report.unpersist()
+
+
+def table_publisher(spark: SparkSession, path: str) -> Publisher:
+    """A publisher that appends each snapshot's lists to a table of (batch_id, labels, data).
+
+    Read it with ``read_batches``; a replayed batch replaces its row."""
+
+    def publish(batch_id: int, labels: str, data: str) -> None:
+        write_batch_attempt(spark.createDataFrame([(labels, data)], "labels string, data string"), path, batch_id)
+
+    return publish
 
 
 def console_text(rows, spark) -> str:

@@ -19,7 +19,9 @@ def test_replay_session_caps_state_partitions(spark):
     assert replay_session(spark) is spark  # the test session already uses few partitions
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", "999")
+    wide.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     child = replay_session(wide)
     assert child is not wide
     assert child.conf.get("spark.sql.shuffle.partitions") == str(cores)
+    assert child.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert wide.conf.get("spark.sql.shuffle.partitions") == "999"

@@ -19,7 +19,7 @@ from murmur.sources import feed as fd
 from murmur.sources.lines import socket_lines, text_lines
 from murmur.sources.tables import FEED_RAW, RELAY_LINES, read_table
 from murmur.streaming import jobs
-from murmur.streaming.sinks import SnapshotSink, read_batches, read_snapshots
+from murmur.streaming.sinks import SnapshotSink, read_batches, read_snapshots, table_publisher
 
 WATCH = Watchlist.of(["#Hoop", "#Bets", "#hoop"])
 
@@ -94,6 +94,44 @@ def test_published_series(spark, scratch_dir):
     assert got == [(4, json.dumps(["#a", "#b", "#c"]), json.dumps([2, 1, 1]))]
 
 
+def test_live_trends_print_and_publish_across_restart(spark, scratch_dir, capsys):
+    src, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "job")
+    os.makedirs(src)
+
+    def run():
+        lines = spark.readStream.schema(RELAY_LINES).parquet(src)
+        publisher = table_publisher(spark, root + "/published")
+        q = jobs.start_trends(lines, WATCH, root + "/snapshots", root + "/checkpoint", console=True, publisher=publisher)
+        q.processAllAvailable()
+        q.stop()
+        return capsys.readouterr().out.splitlines()
+
+    write_file(spark, relay_rows(1, "#Hoop #hoop x", "#Bets"), RELAY_LINES, src, "b0", 0)
+    assert run()[1:] == ["#hoop".ljust(40) + " 2", "#bets".ljust(40) + " 1"]
+    write_file(spark, relay_rows(2, "#bets #bets"), RELAY_LINES, src, "b1", 1)
+    assert run()[1:] == ["#bets".ljust(40) + " 3", "#hoop".ljust(40) + " 2"]
+    published = read_batches(spark, root + "/published").orderBy("batch_id").collect()
+    assert [(r["labels"], r["data"]) for r in published] == [('["#hoop", "#bets"]', "[2, 1]"), ('["#bets", "#hoop"]', "[3, 2]")]
+
+
+def test_live_sentiment_prints_and_publishes_across_restart(spark, scratch_dir, tiny_dir, capsys):
+    src, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "job")
+    os.makedirs(src)
+    dictionary, words = inputs.topic_dictionary(spark, tiny_dir), inputs.lexicon(spark, tiny_dir)
+    term = spark.read.parquet(os.path.join(tiny_dir, "topic_terms.parquet")).where("term <> ''").first()["term"]
+    for order in range(2):
+        write_file(spark, relay_rows(order, term), RELAY_LINES, src, f"b{order}", order)
+        q = jobs.start_topic_sentiment(
+            spark.readStream.schema(RELAY_LINES).parquet(src), dictionary, words, root + "/snapshots", root + "/checkpoint",
+            console=True, publisher=table_publisher(spark, root + "/published"),
+        )
+        q.processAllAvailable()
+        q.stop()
+        assert capsys.readouterr().out.splitlines()[1].endswith(f" {order + 1}")
+    published = read_batches(spark, root + "/published").orderBy("batch_id").collect()
+    assert [r["data"] for r in published] == ["[1]", "[2]"]
+
+
 def test_topic_sentiment_stream_equals_batch(spark, tiny_dir):
     streamed = streams.topic_sentiment(spark, tiny_dir)
     batch = jobs.topic_sentiment_counts(
