@@ -10,6 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from murmur.llm import sentence_pieces, token_lists
+from murmur.llm.piece_cache import PieceCache
 from tests.llm.conftest import odd_rows
 
 
@@ -36,3 +37,22 @@ def test_sentence_pieces_match_the_library(odd_docs, tokenizer_dir):
     for row in rows:
         assert row.token_ids == library.encode(row.text or "")
         assert row.decoded == (row.text or "").replace("▁", " ")
+
+
+def test_ids_that_no_text_gives_decode_as_the_library_does(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as file:
+        decoder = sentence_pieces.piece_decoder(file.read())
+    byte = decoder.tokenizer.token_to_id("<0xE2>")
+    word, size = decoder.tokenizer.encode("word", add_special_tokens=False).ids, len(decoder.parts)
+    for lists in ([[byte], [*word, byte, *word], [], word], [[size + 5, *word], word]):
+        bounds = np.cumsum([0, *map(len, lists)])
+        got = decoder.decode(np.array([i for ids in lists for i in ids], dtype=np.int64), bounds)
+        assert got == [decoder.tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
+
+
+def test_a_full_word_cache_starts_anew(tokenizer_dir):
+    plain = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    cache = PieceCache(plain, "Ġ", first_is_marked=False, limit=4)
+    for texts in (["a few words", "two  spaces"], ["a few other words here", "few\n lines"], ["words of a few"]):
+        want = [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+        assert cache.encode(texts) == want
