@@ -1,36 +1,40 @@
 """Log-probabilities of texts under a weighted backoff automaton over words.
 
-Word counts cover the whole training corpus.  On top of them stand discounted
-2- and 3-grams of frequent words, as arcs between states: a state is the longest
-known end of the history, an arc carries a word's log-probability and leads to
-the next state, and a failure arc carries the backoff weight to the state of a
-shorter history.  One pass from left to right over a text follows the arcs and
-adds up.
-
-A word makes up at least one in ``1 / share`` of all tokens, or it does not: so
-tables of frequent words and n-grams have at most ``1 / share`` rows, however
-large the corpus, and go to every task.  The counts of all other words stay
-distributed and meet the texts in a join.
+A state is the end of a history, at most two words long.  Its arcs carry the
+words that followed that history in the training texts, and a failure arc leads
+to the state of the shorter history.  The weight of an arc mixes the history's
+own counts with the chance after the shorter history; the weight of a failure
+arc is what the history leaves to words it has not met.  Both follow from the
+counts of word runs alone, so the automaton is never built in one place: the
+arcs that a text passes are looked up in a distributed table of all runs of one
+to three words.
+
+Texts are gathered into chunks of about ``CHUNK_TOKENS`` tokens.  A chunk sends
+each different run once, with its count, to the part of the hash range where
+equal runs of all chunks meet, and gets the counts of the whole corpus back in
+the same order.  Parts and chunks keep their size as the corpus grows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.tables import stored
-from murmur.llm.wordstream import row_slices, text_bytes, word_hashes
+from murmur.llm.wordstream import mix, row_slices, text_bytes, word_hashes
 
-# Least share of all tokens: for words kept by every task, for words inside n-grams, and for n-grams.
-COMMON, CONTEXT, GRAM = 1e-6, 1e-4, 1e-6
-DISCOUNT = 0.5
+CHUNK_TOKENS = 1 << 20
+# Tokens of the corpus for each part of the hash range.
+PART_TOKENS = 1 << 20
 ADDED = 0.1
+# How many observations the chance after the shorter history is worth, for histories of one and two words.
+PRIOR = (500.0, 50.0)
 END = np.uint64(0x5851F42D4C957F2D)
+_ONE = np.uint64(1)
 
 
 def token_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,186 +43,226 @@ def token_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return np.insert(words, at[1:], END), at + np.arange(len(at))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte by byte of equal weight."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(packed: bytes, n: int) -> np.ndarray:
+    return np.cumsum(_unpack(packed, n), dtype=np.uint64)
+
+
+def word_runs(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the runs of one, two and three tokens that end at each token.
+
+    Also the places where runs of two and of three end; runs stay inside their
+    row.  Keys of single words are odd, all others even."""
+    turn = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    second, third = np.flatnonzero(turn > 0), np.flatnonzero(turn > 1)
+    two = mix(mix(tokens[second - 1]) + tokens[second])
+    before = np.zeros(len(tokens), dtype=np.uint64)
+    before[second] = two
+    three = mix(mix(before[third - 1] + _ONE) + tokens[third])
+    return np.concatenate([tokens | _ONE, two & ~_ONE, three & ~_ONE]), second, third
+
+
+def log_chances(
+    ones: np.ndarray, twos: np.ndarray, threes: np.ndarray, second: np.ndarray, third: np.ndarray, room: float
+) -> np.ndarray:
+    """Logarithm, to base 10, of each token's chance after its history, from the counts of the runs that end there."""
+    chance = (ones + ADDED) / room
+    chance[second] = (twos + PRIOR[0] * chance[second]) / (ones[second - 1] + PRIOR[0])
+    history = np.zeros(len(ones))
+    history[second] = twos
+    chance[third] = (threes + PRIOR[1] * chance[third]) / (history[third - 1] + PRIOR[1])
+    return np.log10(chance)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts: their ids and lengths, and their tokens as places in a sorted list of words."""
+    held: list[tuple] = []
+
+    def chunk() -> pa.RecordBatch:
+        words, places = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+        lengths, rows = np.concatenate([h[1] for h in held]), pa.Table.from_batches([h[2] for h in held]).combine_chunks()
+        trained = rows["trained"].to_numpy()
+        whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        column = lambda name: pa.concat_arrays(rows[name].chunks)
+        return pa.RecordBatch.from_arrays(
+            [
+                whole(column("id")),
+                whole(column("scored")),
+                whole(column("trained")),
+                whole(pa.array(lengths)),
+                pa.array([len(places)]),
+                pa.array([int(lengths[trained].sum())]),
+                pa.array([len(words)]),
+                pa.array([_pack_sorted(words)], pa.binary()),
+                pa.array([_pack(places)], pa.binary()),
+            ],
+            names=["ids", "scored", "trained", "lengths", "n_tokens", "n_trained", "n_words", "words", "places"],
+        )
+
     for batch in batches:
         data, bounds = text_bytes(batch.column(0))
-        parts = [token_hashes(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])[0] for a, b in row_slices(bounds)]
-        if parts:
-            words, counts = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(counts)], names=["word", "n"])
+        rest = pa.RecordBatch.from_arrays(batch.columns[1:], names=["id", "scored", "trained"])
+        for a, b in row_slices(bounds):
+            tokens, at = token_hashes(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
+            held.append((tokens, np.diff(at), rest.slice(a, b - a)))
+            if sum(len(h[0]) for h in held) >= CHUNK_TOKENS:
+                yield chunk()
+                held = []
+    if held:
+        yield chunk()
 
 
-def _places(tokens: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Place of each token in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(tokens), -1)
-    at = np.minimum(np.searchsorted(table, tokens), len(table) - 1)
-    return np.where(table[at] == tokens, at, -1)
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows by column name, lists as Arrow arrays."""
+    lists = [pa.types.is_list(field.type) for field in batch.schema]
+    for i in range(len(batch)):
+        cells = [column[i].values if listed else column[i].as_py() for column, listed in zip(batch.columns, lists, strict=True)]
+        yield dict(zip(batch.schema.names, cells, strict=True))
 
 
-def _count_grams(context_words: np.ndarray):
-    size = len(context_words)
+def _tokens(row: dict) -> np.ndarray:
+    return _unpack_sorted(row["words"], row["n_words"])[_unpack(row["places"], row["n_tokens"]).astype(np.int64)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = text_bytes(batch.column(0))
-            grams: list[np.ndarray] = []
-            for a, b in row_slices(bounds):
-                tokens, _ = token_hashes(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
-                word = _places(tokens, context_words)
-                history = np.where(tokens == END, -1, word)  # nothing follows the end of a text
-                two = (history[:-1] >= 0) & (word[1:] >= 0)
-                pairs = history[:-1] * size + word[1:]
-                three = two[1:] & (history[:-2] >= 0)
-                grams += [pairs[two], size * size + history[:-2][three] * size * size + pairs[1:][three]]
-            if grams:
-                codes, counts = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["gram", "n"])
-
-    return count
-
-
-class BackoffAutomaton:
-    """States, arcs and failure arcs over the places of ``context_words``; logarithms are to base 10."""
-
-    def __init__(self, word_counts: np.ndarray, word_probabilities: np.ndarray, grams: dict[int, int]) -> None:
-        size = self.size = len(word_counts)
-        pairs = {g: n for g, n in grams.items() if g < size * size}
-        triples = {g - size * size: n for g, n in grams.items() if g >= size * size}
-        triples = {g: n for g, n in triples.items() if g // size in pairs}
-        # State 0 has no history; then one state per word, then one per pair that begins a triple.
-        self.pair_state = {p: size + 1 + i for i, p in enumerate(sorted({g // size for g in triples}))}
-        states = size + 1 + len(self.pair_state)
-        self.fail = np.zeros(states, dtype=np.int64)
-        for pair, state in self.pair_state.items():
-            self.fail[state] = pair % size + 1
-        self.first = np.log10(np.maximum(word_probabilities, 1e-300))
-        chance = {(g // size + 1, g % size): (n - DISCOUNT) / word_counts[g // size] for g, n in pairs.items()}
-        self.backoff = np.zeros(states)
-        self._set_backoff(chance, lambda state, word: word_probabilities[word])
-        longer = {(self.pair_state[g // size], g % size): (n - DISCOUNT) / pairs[g // size] for g, n in triples.items()}
-
-        def shorter(state: int, word: int) -> float:
-            lower = int(self.fail[state])
-            return chance.get((lower, word), 10 ** self.backoff[lower] * word_probabilities[word])
-
-        self._set_backoff(longer, shorter)
-        self.arcs = {
-            state * size + word: (math.log10(p), self.pair_state.get((state - 1) * size + word, word + 1) if state <= size
-                                  else self.pair_state.get(int(self.fail[state] - 1) * size + word, word + 1))
-            for (state, word), p in (chance | longer).items()
-        }
-        # Backoff all the way to the state without history.
-        self.to_start = self.backoff.copy()
-        self.to_start[size + 1 :] += self.backoff[self.fail[size + 1 :]]
-
-    def _set_backoff(self, chance: dict[tuple[int, int], float], lower) -> None:
-        """Give each state's unused probability to the words without an arc, in proportion to the shorter history."""
-        used, covered = {}, {}
-        for (state, word), p in chance.items():
-            used[state] = used.get(state, 0.0) + p
-            covered[state] = covered.get(state, 0.0) + lower(state, word)
-        for state, p in used.items():
-            self.backoff[state] = math.log10(max(1 - p, 1e-9) / max(1 - covered[state], 1e-9))
-
-    def score(self, places: list[int]) -> float:
-        """Log-probability of the words with a place; a place of -1 pays the backoff only and ends the history."""
-        state, total = 0, 0.0
-        arcs, size, first, backoff, fail, to_start = self.arcs, self.size, self.first, self.backoff, self.fail, self.to_start
-        for word in places:
-            if word < 0:
-                total += to_start[state]
-                state = 0
-                continue
-            while state:
-                arc = arcs.get(state * size + word)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                total += first[word]
-                state = word + 1
-        return total
-
-
-def _traverse(shared):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, place_in_context, automaton = shared.value
-        logs = np.log10(counts + ADDED)
+
+def _send(parts: int):
+    """Each chunk's different runs and their counts in its training texts, by part of the hash range."""
+    edges = np.array([(part << 64) // parts for part in range(1, parts)], dtype=np.uint64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = text_bytes(batch.column(0))
-            for first, past in row_slices(bounds):
-                rows = bounds[first : past + 1] - bounds[first]
-                tokens, at = token_hashes(data[bounds[first] : bounds[past]], rows)
-                place = _places(tokens, words)
-                known = place >= 0
-                context = np.where(known, place_in_context[place], -1)
-                log = np.where(known, logs[place], 0.0)
-                whole, single = np.add.reduceat(log, at[:-1]), np.add.reduceat(np.where(context < 0, log, 0.0), at[:-1])
-                path = [automaton.score(context[a:b].tolist()) for a, b in zip(at[:-1], at[1:], strict=True)]
-                plain = np.add.reduceat((context < 0).astype(np.int64), at[:-1])
-                rare = np.concatenate([[0], np.cumsum(~known)])[at]
-                lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~known].astype(np.int64)))
+            for row in _rows(batch):
+                lengths, asks = row["lengths"].to_numpy(), row["scored"].true_count > 0
+                keys, second, third = word_runs(_tokens(row), lengths)
+                learnt = np.repeat(row["trained"].to_numpy(zero_copy_only=False), lengths)
+                keys, at = np.unique(keys, return_inverse=True)
+                counts = np.bincount(at, weights=np.concatenate([learnt, learnt[second], learnt[third]])).astype(np.int64)
+                cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+                filled = [(part, a, b) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(1).slice(first, past - first),
-                        *[pa.array(x) for x in (np.diff(at), np.array(path), plain, whole, single)],
-                        lists,
+                        pa.array([part for part, _, _ in filled], pa.int64()),
+                        pa.array([row["chunk"]] * len(filled), pa.int64()),
+                        pa.array([asks] * len(filled), pa.bool_()),
+                        pa.array([b - a for _, a, b in filled], pa.int64()),
+                        pa.array([_pack_sorted(keys[a:b]) for _, a, b in filled], pa.binary()),
+                        pa.array([_pack(counts[a:b]) for _, a, b in filled], pa.binary()),
                     ],
-                    names=["id", "n_tokens", "path", "n_plain", "logs", "plain_logs", "rare"],
+                    names=["part", "chunk", "asks", "n", "runs", "counts"],
                 )
 
+    return send
+
+
+def _groups(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[list[dict]]:
+    """Rows that follow each other with the same value of a column."""
+    held: list[dict] = []
+    for batch in batches:
+        for row in _rows(batch):
+            if held and held[0][name] != row[name]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts in the whole corpus of the runs that each chunk sent, in their order, and the number of different words."""
+    for rows in _groups(batches, "part"):
+        keys = np.concatenate([_unpack_sorted(r["runs"], r["n"]) for r in rows])
+        counts = np.concatenate([_unpack(r["counts"], r["n"]) for r in rows]).astype(np.int64)
+        runs, at = np.unique(keys, return_inverse=True)
+        sums = np.bincount(at, weights=counts).astype(np.int64)
+        words = int(((runs & _ONE == _ONE) & (sums > 0)).sum())
+        past = np.cumsum([r["n"] for r in rows])
+        found = [(r, sums[at[b - r["n"] : b]]) for r, b in zip(rows, past.tolist(), strict=True) if r["asks"]]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([r["chunk"] for r, _ in found] + [None], pa.int64()),
+                pa.array([r["part"] for r in rows if r["asks"]] + [None], pa.int64()),
+                pa.array([r["n"] for r, _ in found] + [words], pa.int64()),
+                pa.array([_pack(n) for _, n in found] + [None], pa.binary()),
+            ],
+            names=["chunk", "part", "n", "counts"],
+        )
+
+
+def _traverse(total: int, room: float):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, *answers in _groups(batches, "chunk"):
+            lengths = chunk["lengths"].to_numpy()
+            keys, second, third = word_runs(_tokens(chunk), lengths)
+            counts = np.concatenate([_unpack(a["counts"], a["n"]) for a in answers]).astype(np.float64)
+            counts = counts[np.unique(keys, return_inverse=True)[1]]
+            ones, twos, threes = np.split(counts, [len(counts) - len(second) - len(third), len(counts) - len(third)])
+            starts = np.cumsum(lengths) - lengths
+            base = np.add.reduceat(np.log10((ones + ADDED) / room), starts)
+            path = np.add.reduceat(log_chances(ones, twos, threes, second, third, room), starts)
+            known = np.add.reduceat((ones > 0).astype(np.int64), starts)
+            rows = pa.RecordBatch.from_arrays(
+                [chunk["ids"], *map(pa.array, (lengths, known, np.full(len(lengths), total), base, path))],
+                names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
+            yield rows.filter(chunk["scored"])
+
     return score
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: DataFrame | Column, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts in ``training``.
 
-    Words are split at white space, A-Z count as a-z, and every text ends with
-    one end token; null is the empty text.  ``base_score`` adds up the words'
-    own log-probabilities with ``ADDED`` on every count; ``score`` follows the
-    automaton.  Without training texts, both are that of an empty vocabulary.
+    ``training`` is a DataFrame, or a condition that holds for the rows of
+    ``docs`` to learn from; then each text is read once.  Words are split at
+    white space, A-Z count as a-z, and every text ends with one end token; null
+    is the empty text.  ``base_score`` adds up the words' own log-probabilities
+    with ``ADDED`` on every count; ``score`` follows the automaton.  Without
+    training texts, both are that of an empty vocabulary.
     Returns (id, n_tokens, n_known, train_tokens, base_score, score)."""
-    spark = docs.sparkSession
-    texts = training.select(F.col(text_column).alias("text"))
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "word-counts")
-    total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    room = total + ADDED * (vocabulary + 1)
-
-    common = counts.where(F.col("n") >= COMMON * total).toPandas()
-    words, n = common["word"].to_numpy(dtype=np.int64).astype(np.uint64), common["n"].to_numpy(dtype=np.float64)
-    order = np.argsort(words)
-    words, n = words[order], n[order]
-    in_context = n >= CONTEXT * total
-    grams = texts.mapInArrow(_count_grams(words[in_context]), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = grams.where((F.col("n") >= GRAM * total) & (F.col("n") > 1)).toPandas()
-    found = dict(zip(grams["gram"].tolist(), grams["n"].tolist(), strict=True))
-    automaton = BackoffAutomaton(n[in_context], (n[in_context] + ADDED) / room, found)
-    # The last place is for words outside the table.
-    place_in_context = np.append(np.where(in_context, np.cumsum(in_context) - 1, -1), -1)
-    shared = spark.sparkContext.broadcast((words, np.append(n, 0.0), place_in_context, automaton))
-
-    rows = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"))
-    scored = rows.mapInArrow(
-        _traverse(shared),
-        f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, path double, n_plain long, logs double, "
-        "plain_logs double, rare array<long>",
+    within = isinstance(training, Column)
+    learnt = F.coalesce(training, F.lit(False)) if within else F.lit(False)
+    rows = docs.select(
+        F.col(text_column).alias("text"), F.col(id_column).alias("id"), F.lit(True).alias("scored"), learnt.alias("trained")
+    )
+    id_type = rows.schema["id"].dataType
+    if not within:
+        others = training.select(F.col(text_column), F.lit(None).cast(id_type), F.lit(False), F.lit(True))
+        rows = rows.union(others)
+    chunks = rows.mapInArrow(
+        _gather,
+        f"ids array<{id_type.simpleString()}>, scored array<boolean>, trained array<boolean>, lengths array<long>, "
+        "n_tokens long, n_trained long, n_words long, words binary, places binary",
     )
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "paths")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < COMMON * total), "word")
-    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("met"), F.sum(F.log10(F.col("n") + ADDED)).alias("rare_logs"))
-    met, unseen = F.coalesce("met", F.lit(0)), F.size("rare") - F.coalesce("met", F.lit(0))
-    # Unseen words have a count of 0, and so ADDED alone.
-    rest = F.coalesce("rare_logs", F.lit(0.0)) + unseen * math.log10(ADDED)
-    return scored.join(rare, "row", "left").select(
-        "id",
-        "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + met).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + rest - F.col("n_tokens") * math.log10(room)).alias("base_score"),
-        (F.col("path") + F.col("plain_logs") + rest - F.col("n_plain") * math.log10(room)).alias("score"),
+    chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
+    size, total, n_chunks = chunks.agg(
+        F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_trained"), F.lit(0)), F.count(F.lit(1))
+    ).first()
+
+    parts = size // PART_TOKENS + 1
+    sent = chunks.drop("ids").mapInArrow(_send(parts), "part long, chunk long, asks boolean, n long, runs binary, counts binary")
+    sent = sent.repartition(parts, "part").sortWithinPartitions("part")
+    answers = stored(sent.mapInArrow(_answer, "chunk long, part long, n long, counts binary"), "run-counts")
+    vocabulary = answers.where("chunk is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    asking = chunks.where(F.exists("scored", lambda s: s)).withColumn("part", F.lit(-1).cast("long"))
+    met = asking.unionByName(answers.where("chunk is not null"), allowMissingColumns=True)
+    met = met.repartition(max(n_chunks, 1), "chunk").sortWithinPartitions("chunk", "part")
+    return met.mapInArrow(
+        _traverse(total, total + ADDED * (vocabulary + 1)),
+        f"id {id_type.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

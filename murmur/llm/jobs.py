@@ -105,7 +105,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-probability of every document under a model of nine tenths of them."""
     docs = documents(spark, base_dir)
-    scored = backoff_lm.score_texts(docs, docs.where(~in_fold("doc_id", 10))).withColumnRenamed("id", "doc_id")
+    scored = backoff_lm.score_texts(docs, ~in_fold("doc_id", 10)).withColumnRenamed("id", "doc_id")
     return scored.select(
         "doc_id", in_fold("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from murmur.llm import backoff_lm, language, mixing, outliers, toxicity
 from tests.llm.conftest import odd_rows, words
@@ -114,14 +115,31 @@ def test_language_model_scores(odd_docs, no_docs):
     assert all(r.n_known == 0 and r.score <= 0 for r in untrained)
 
 
+def test_every_word_run_counts(spark, monkeypatch):
+    """Runs of words too rare for any share of the corpus still shape the scores, whatever the size of chunks and parts."""
+    monkeypatch.setattr(backoff_lm, "PART_TOKENS", 5000)
+    filler = " ".join(f"w{i}" for i in range(500))
+    rows = [(i, filler) for i in range(60)] + [(60, "rare pair met"), (61, "rare pair met"), (62, "pair rare met")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for training in (docs, F.col("doc_id") >= 0):
+        got = {r.id: r for r in backoff_lm.score_texts(docs, training).collect()}
+        assert len(got) == 63 and math.isclose(got[60].base_score, got[62].base_score)
+        assert got[60].score > got[62].score + 0.1 > got[62].base_score
+
+
 def test_automaton_is_a_distribution():
-    """After any history, the chances of all words add up to that of the words without history."""
-    counts = np.array([50.0, 30.0, 20.0])
-    chances = counts / 101
-    grams = {0 * 3 + 1: 20, 1 * 3 + 0: 10, 1 * 3 + 2: 12, 9 + (0 * 3 + 1) * 3 + 2: 9}
-    automaton = backoff_lm.BackoffAutomaton(counts, chances, grams)
-    rest = 1 - chances.sum()
-    for history in ([], [0], [1], [0, 1], [2, 1], [0, 1, 2]):
-        start = automaton.score(history)
-        known = sum(10 ** (automaton.score([*history, w]) - start) for w in range(3))
-        assert math.isclose(known + rest * 10 ** (automaton.score([*history, -1]) - start), 1, rel_tol=1e-9)
+    """After any history, the chances of all words add up to one."""
+    rng = np.random.default_rng(1)
+    texts = [[*rng.integers(1, 4, rng.integers(0, 9)).tolist(), 0] for _ in range(40)]
+    counts = Counter(tuple(t[i : i + n]) for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    room = sum(map(len, texts)) + backoff_lm.ADDED * 5
+    for history in ([], [1], [2], [1, 2], [3, 3], [9], [9, 1], [1, 9], [1, 2, 3]):
+        total = 0.0
+        for word in (0, 1, 2, 3, 9):  # 9 stands for all unseen words
+            run = [*history, word]
+            ones, twos, threes = (
+                np.array([counts[tuple(run[i : i + n])] for i in range(len(run) - n + 1)], dtype=float) for n in (1, 2, 3)
+            )
+            places = np.arange(len(run))
+            total += 10 ** backoff_lm.log_chances(ones, twos, threes, places[1:], places[2:], room)[-1]
+        assert math.isclose(total, 1, rel_tol=1e-9)
