@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.tables import stored
@@ -25,7 +26,8 @@ from murmur.llm.tables import stored
 REACH = 5  # letters from the first to the last of a triple, at most one more
 DECAY = 0.6
 WIDTH = 24  # longer words are read in overlapping pieces
-LANDMARKS = 64
+LANDMARKS = 256
+BY_CHANCE = 0.5
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 # Four or more single characters in a row are read as one word.
 _SPACED = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
@@ -152,6 +154,19 @@ def _word_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["word", "toxic", "clean"])
 
 
+def likelihood_ratio(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
+    """Twice the log-likelihood ratio between a word that depends on the label and one that does not."""
+    share, both = all_toxic / (all_toxic + all_clean), toxic + clean
+    without = F.lit(all_toxic + all_clean) - both
+    cells = [(toxic, both * share), (clean, both * (1 - share)), (all_toxic - toxic, without * share), (all_clean - clean, without * (1 - share))]
+    return 2 * sum((F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+
+
+def chance_limit(words: int) -> float:
+    """The likelihood ratio that chance alone lets about ``BY_CHANCE`` of so many words reach."""
+    return NormalDist().inv_cdf(1 - BY_CHANCE / (2 * max(words, 1))) ** 2
+
+
 def _margins(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = pa.array([shared.value.margin(text) for text in batch.column(0).to_pylist()], pa.float64())
@@ -190,8 +205,8 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     )
     counts = stored(counts, "word-labels")
     more = ((F.col("toxic") + 0.5) / totals[1]) / ((F.col("clean") + 0.5) / totals[0])
-    least = max(3, totals[1] // 40)
-    blamed = counts.where((more >= 8) & (F.col("toxic") >= least)).orderBy(F.desc(F.col("toxic") * F.log(more)), "word")
+    sure = likelihood_ratio(F.col("toxic"), F.col("clean"), totals[1], totals[0]) >= chance_limit(counts.count())
+    blamed = counts.where((more >= 8) & sure).orderBy(F.desc(F.col("toxic") * F.log(more)), "word")
     blamed = blamed.select("word", "toxic").limit(1000).collect()
     blamed, toxic_counts = [r["word"] for r in blamed], [r["toxic"] for r in blamed]
     clean = counts.where((more < 2) & (F.col("clean") > 0))

@@ -115,6 +115,17 @@ def test_language_model_scores(odd_docs, no_docs):
     assert all(r.n_known == 0 and r.score <= 0 for r in untrained)
 
 
+def test_insults_of_a_small_language_are_learnt(spark):
+    """The insults are made up for the test."""
+    rng = random.Random(6)
+    plain = ["".join(rng.choices("abdefgiklmnoprstu", k=rng.randint(3, 8))) for _ in range(500)]
+    speak = lambda *more: " ".join(rng.sample(plain, 25) + list(more))
+    rows = [(speak("zwockel"), 1) for _ in range(400)] + [(speak("hyvänjyx"), 1) for _ in range(9)] + [(speak(), 0) for _ in range(1200)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.margin(speak("hyvänjyx")) > model.limit and model.margin(speak("zwockel")) > model.limit
+    assert sum(model.margin(speak()) > model.limit for _ in range(50)) <= 2
+
+
 def test_every_word_run_counts(spark, monkeypatch):
     """Runs of words too rare for any share of the corpus still shape the scores, whatever the size of chunks and parts."""
     monkeypatch.setattr(backoff_lm, "PART_TOKENS", 5000)
