@@ -91,17 +91,18 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())], names=[*batch.schema.names[1:], "shingles"])
 
 
-def similar_pairs(sets: list[np.ndarray], side: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set, the later ones at least this similar; with two sides, only across them.
+def similar_pairs(sets: list[np.ndarray], side: np.ndarray | None, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, the later ones at least this similar; where sides are given, only across them.
 
     Sets are compared in order of size, each with those that are large enough at most."""
+    if side is not None and side.min() == side.max():
+        return
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
     _, members = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     inside = np.zeros(len(members), dtype=np.int32)
-    across = side.min() != side.max()
     for i, n in enumerate(sizes):
         past = int(np.searchsorted(sizes, n / similarity + 1e-9, side="right"))
         if n and past > i + 1:
@@ -110,7 +111,7 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, similarity: float) -
             inside[members[bounds[i] : bounds[i + 1]]] = 0
             near = shared >= similarity * (n + sizes[i + 1 : past] - shared) - 1e-9
             found = order[i + 1 : past][near]
-            yield int(order[i]), found[side[found] != side[order[i]]] if across else found
+            yield int(order[i]), found if side is None else found[side[found] != side[order[i]]]
 
 
 def _verify(similarity: float):
@@ -126,7 +127,9 @@ def _verify(similarity: float):
                 i = root[i]
             return i
 
-        for i, found in similar_pairs(sets, np.array([r[6] for r in rows]), similarity):
+        # The texts of one block are compared among themselves only where the block is paired with itself.
+        _, low, high = rows[0][:3]
+        for i, found in similar_pairs(sets, None if low == high else np.array([r[6] for r in rows]), similarity):
             links[i] += copies[found].sum()
             links[found] += copies[i]
             for j in found.tolist():

@@ -49,6 +49,16 @@ def test_near_duplicate_links(odd_docs, no_docs):
     assert left.count() == len({(r.class_id, r.text_hash if r.class_id is None else 0) for r in got})
 
 
+def test_links_do_not_depend_on_blocks(spark, monkeypatch):
+    texts = [[f"t{k}w{i}" for i in range(100)] for k in range(20)]
+    rows = [(2 * k + more, " ".join([*t, "more"] if more else t)) for k, t in enumerate(texts) for more in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (150, 40):
+        monkeypatch.setattr(near, "BLOCK_SHINGLES", size)
+        got = {(r.id, r.class_id, r.n_links) for r in near.near_duplicate_groups(docs).collect()}
+        assert got == {(i, i - i % 2, 1) for i, _ in rows}
+
+
 def test_prefixes_shorten_until_the_recall_is_met():
     assert near.prefix_length(0.99, 0.9) == near.DEPTH
     length = near.prefix_length(0.8, 0.999)
