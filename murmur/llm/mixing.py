@@ -2,7 +2,7 @@
 
 Every document falls into one of ``BLOCKS`` blocks of its source by a hash, and
 a source contributes whole passes over its blocks plus one partial pass that
-ends at the document where its target is met.  A binary tree deals each
+ends where its target is met and leaves out documents too large for the gap.  A binary tree deals each
 source's drawn blocks among the output shards: a node hands its left child a
 hypergeometric share, so quotas add up exactly and a shard looks like a random
 draw from the whole mix.  Blocks are permuted before they are dealt, and
@@ -86,43 +86,85 @@ def shard_quotas(drawn: DataFrame, levels: int, seed: int) -> DataFrame:
     return nodes.select("source", "shard", "quota")
 
 
-def _partial_pass(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Adds to each source ``below`` and ``closing``: documents placed below the first, or
-    at one of the others, complete its partial pass.
+def _taken(ranges: Column, place: Column, size: Column) -> Column:
+    return F.exists(ranges, lambda r: (place >= r["first"]) & (place < r["past"]) & (size <= r["most"]))
+
+
+def _fill(sizes: DataFrame, open_: DataFrame) -> DataFrame:
+    """Take each source's ``sizes`` in order of place, up to the first document larger than what is then missing.
 
     Places are numbers of ``DIGITS`` digits.  Each digit is settled from totals
     per digit value, the next one only among documents that share those before."""
-    open_ = stored(targets.select("*", F.lit(0).cast("long").alias("below"), F.col("part").alias("missing")), "targets")
+    found = open_.select("source", F.lit(0).cast("long").alias("below"), F.col("missing").alias("left"))
     for digit in range(DIGITS):
         shift = DIGIT_BITS * (DIGITS - 1 - digit)
         place = F.shiftright(F.col("s.place"), shift)
         near = sizes.alias("s").join(
-            open_.select("source", "below").alias("o"),
+            found.select("source", "below").alias("o"),
             F.col("s.source").eqNullSafe(F.col("o.source")) & (F.shiftright(place, DIGIT_BITS) == F.col("o.below")),
         )
         cells = near.groupBy(F.col("s.source").alias("cell_source"), place.alias("cell")).agg(F.sum("size").alias("cell_size"))
         through = F.sum("cell_size").over(Window.partitionBy("cell_source").orderBy("cell"))
         cells = cells.withColumn("through", through)
-        fits = F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("through") <= F.col("missing"))
-        joined = open_.join(cells, fits, "left")
-        found = joined.groupBy("source", "source_size", "target", "passes", "part", "below", "missing").agg(
+        fits = F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("through") <= F.col("left"))
+        full = found.join(cells, fits, "left").groupBy("source", "below", "left").agg(
             F.max("cell").alias("full"), F.max("through").alias("got")
         )
-        found = found.select(
-            "source",
-            "source_size",
-            "target",
-            "passes",
-            "part",
-            F.coalesce(F.col("full") + 1, F.shiftleft(F.col("below"), DIGIT_BITS)).alias("below"),
-            (F.col("missing") - F.coalesce("got", F.lit(0))).alias("missing"),
+        found = stored(
+            full.select(
+                "source",
+                F.coalesce(F.col("full") + 1, F.shiftleft(F.col("below"), DIGIT_BITS)).alias("below"),
+                (F.col("left") - F.coalesce("got", F.lit(0))).alias("left"),
+            ),
+            "partial-pass",
         )
-        open_ = stored(found, "partial-pass")
-    # A gap smaller than the next document is left; of the documents after it, the largest that fit close it.
+    found = found.withColumnRenamed("source", "found_source")
+    part = F.struct(F.col("start").alias("first"), F.col("below").alias("past"), F.col("missing").alias("most"))
+    filled = open_.join(found, F.col("source").eqNullSafe(F.col("found_source"))).select(
+        *[c for c in open_.columns if c not in ("start", "missing", "ranges")],
+        F.greatest("start", "below").alias("start"),
+        F.col("left").alias("missing"),
+        F.when(F.col("below") > F.col("start"), F.concat("ranges", F.array(part))).otherwise(F.col("ranges")).alias("ranges"),
+    )
+    return stored(filled, "partial-pass")
+
+
+def _partial_pass(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Adds to each source ``ranges`` and ``closing``: documents inside one of the first, or
+    at one of the other places, complete its partial pass.
+
+    Where a document does not fit, it and all others too large for the gap are
+    set aside, and the pass goes on behind it, until less than an ordinary
+    document is missing or none is left that fits."""
+    ordinary = sizes.where("size > 0").groupBy(F.col("source").alias("sized_source")).agg(
+        F.percentile_approx("size", 0.5, 1000).alias("ordinary")
+    )
+    open_ = targets.join(ordinary, F.col("source").eqNullSafe(F.col("sized_source")), "left").select(
+        "source",
+        "source_size",
+        "target",
+        "passes",
+        "ordinary",
+        F.lit(0).cast("long").alias("start"),
+        F.col("part").cast("double").alias("missing"),
+        F.array().cast("array<struct<first:bigint,past:bigint,most:double>>").alias("ranges"),
+    )
+    open_ = stored(open_, "targets")
+    while True:
+        behind = F.col("s.source").eqNullSafe(F.col("o.source")) & (F.col("s.place") >= F.col("o.start"))
+        fits = (F.col("s.size") > 0) & (F.col("s.size") <= F.col("o.missing")) & (F.col("o.missing") >= F.col("o.ordinary"))
+        rest = sizes.alias("s").join(F.broadcast(open_).alias("o"), behind & fits).select("s.*")
+        if rest.isEmpty():
+            break
+        left = open_
+        open_ = _fill(rest, open_)
+        if open_.agg(F.sum("missing")).first() == left.agg(F.sum("missing")).first():
+            break  # only documents that share a place are left, too large together
+    # Of the documents not taken, the largest that fit close the last gap.
     # If one that does not fit overshoots by less than what is still missing, it comes on top.
-    fits = F.col("s.source").eqNullSafe(F.col("o.source")) & (F.col("s.place") >= F.col("o.below")) & (
+    fits = F.col("s.source").eqNullSafe(F.col("o.source")) & (
         F.col("s.size") < 2 * F.col("o.missing")
-    )
+    ) & ~_taken(F.col("o.ranges"), F.col("s.place"), F.col("s.size"))
     near = sizes.where("size > 0").alias("s").join(F.broadcast(open_).alias("o"), fits).select("s.*", "o.missing")
     side = Window.partitionBy("source", F.col("size") <= F.col("missing")).orderBy("place", "size")
     near = near.withColumn("near", F.row_number().over(side) <= CLOSING).where("near").groupBy("source").agg(
@@ -147,7 +189,7 @@ def _partial_pass(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         "source_size",
         "target",
         "passes",
-        F.when(F.col("part") > 0, F.col("below")).otherwise(0).alias("below"),
+        "ranges",
         F.coalesce("closing", F.array()).alias("closing"),
     )
     return stored(closed, "targets")
@@ -187,7 +229,7 @@ def draw_mix(
     drawn = _partial_pass(sizes, targets)
 
     deepest = DIGIT_BITS * (DIGITS - 1)
-    partial = F.when((F.col("below") > 0) | (F.size("closing") > 0), 1).otherwise(0)
+    partial = F.when((F.size("ranges") > 0) | (F.size("closing") > 0), 1).otherwise(0)
     counted = drawn.withColumn("blocks", (F.col("passes") + partial) * BLOCKS)
     quotas = stored(shard_quotas(counted.where("blocks > 0"), shard_levels, seed), "quotas")
     by_source = Window.partitionBy("source").orderBy("shard")
@@ -206,14 +248,16 @@ def draw_mix(
     )
     dealt = stored(dealt, "dealt-blocks")
     placed = sizes.join(
-        F.broadcast(drawn.select(F.col("source").alias("drawn_source"), "source_size", "target", "passes", "below", "closing")),
+        F.broadcast(drawn.select(F.col("source").alias("drawn_source"), "source_size", "target", "passes", "ranges", "closing")),
         F.col("source").eqNullSafe(F.col("drawn_source")),
     ).join(
         dealt,
         F.col("source").eqNullSafe(F.col("dealt_source")) & (F.shiftright("place", deepest) == F.col("dealt_block")),
         "left",
     )
-    passes = F.col("passes") + F.when((F.col("place") < F.col("below")) | F.array_contains("closing", F.col("place")), 1).otherwise(0)
+    passes = F.col("passes") + F.when(
+        _taken(F.col("ranges"), F.col("place"), F.col("size")) | F.array_contains("closing", F.col("place")), 1
+    ).otherwise(0)
     draws = F.filter(F.coalesce("dealt", F.array()), lambda d: d["pass"] < passes)
     return placed.select("id", "source", "place", "size", "source_size", "target", draws.alias("draws"))
 

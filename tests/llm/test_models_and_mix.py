@@ -74,6 +74,14 @@ def test_mix_meets_targets(odd_docs, no_docs):
     assert mixing.draw_mix(no_docs).count() == 0
 
 
+def test_mix_passes_by_a_document_that_does_not_fit(spark):
+    sizes = [(s, n) for s in "ab" for n in [40_000] + [20] * 3000]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    for seed in (1, 2, 3):
+        drawn = mixing.draw_mix(docs, seed=seed).groupBy("source", "target").agg(F.sum(F.col("size") * F.size("draws")).alias("taken"))
+        assert all(abs(r.taken - r.target) <= 20 for r in drawn.collect())
+
+
 def test_languages_on_unseen_texts(spark, odd_docs, no_docs):
     rng = random.Random(2)
     parts = {"aa": ["ta", "ko", "mi", "ru"], "bb": ["sche", "gen", "ver", "licht"], "cc": ["eau", "oui", "que", "elle"]}
