@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.llm.tables import WORD_PATTERN, stored
@@ -26,6 +26,7 @@ SPACES = " \t\n\x0b\f\r"
 # Weight, in words, of the neutral value that short texts lean towards.
 PRIOR_WORDS = 50
 MIN_GROUP = 100
+EVERYTHING = "[]"  # the group of all documents
 KEPT_SHARE = 0.75
 STEPS = 3
 VECTOR = ("word_length", "symbols", "duplicate_lines", "repetition", "capitals", "marks")
@@ -137,6 +138,18 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return rows.join(estimates, "stratum", "left").select(*rows.columns, sum(parts, F.lit(0.0)).alias("distance"))
 
 
+def _yardsticks(counted: DataFrame) -> DataFrame:
+    """For each language and source: the group that its documents are measured against, and all groups whose estimates they enter."""
+    groups = counted.groupBy("stratum", "wide_stratum").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    language, everything = Window.partitionBy("wide_stratum"), F.lit(EVERYTHING)
+    own, wide = F.col("n") >= MIN_GROUP, F.sum("n").over(language) >= MIN_GROUP
+    measure = F.when(own, F.col("stratum")).when(wide, F.col("wide_stratum")).otherwise(everything)
+    groups = groups.withColumn("measure", measure)
+    wanted = lambda group, among: F.when(F.max(F.col("measure") == group).over(among), group)
+    counts_for = F.array(F.when(own, F.col("stratum")), wanted(F.col("wide_stratum"), language), wanted(everything, Window.partitionBy()))
+    return stored(groups.select("stratum", "measure", F.array_compact(counts_for).alias("counts_for")), "yardsticks")
+
+
 def judge_quality(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -149,8 +162,9 @@ def judge_quality(
     A text fails at once (``base_failed``) with fewer than 50 words or with over
     half of its words in repeated runs of three.  The others are measured
     against their language and source; ``limit`` is the share of regular
-    documents to keep.  Groups of fewer than ``MIN_GROUP`` documents are joined
-    per language; where that is still too few, nothing is rejected.  Null
+    documents to keep.  Groups of fewer than ``MIN_GROUP`` documents are measured
+    against all documents of their language, and where those are too few, against
+    the whole corpus; a corpus smaller than that is judged by the word rules only.  Null
     languages and sources are groups of their own.  Returns one row per row:
     id, text_hash, the counts of ``text_statistics``, distance, base_failed, kept."""
     group = [F.col(c).cast("string") for c in group_columns]
@@ -166,12 +180,9 @@ def judge_quality(
     counted = counted.withColumn("base_failed", failed)
     counted = stored(counted.select("*", *[x.alias(name) for x, name in zip(_vector(), VECTOR, strict=True)]), "statistics")
 
-    sound = counted.where(~F.col("base_failed"))
-    large = sound.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_GROUP).drop("n")
-    placed = counted.join(large.withColumn("large", F.lit(True)), "stratum", "left")
-    placed = placed.withColumn("stratum", F.when(F.col("large"), F.col("stratum")).otherwise(F.col("wide_stratum")))
-    placed = placed.drop("large", "wide_stratum")
-    sound = placed.where(~F.col("base_failed")).select("stratum", *VECTOR)
+    placed = counted.join(_yardsticks(counted), "stratum").drop("stratum", "wide_stratum").withColumnRenamed("measure", "stratum")
+    sound = placed.where(~F.col("base_failed")).select(F.explode("counts_for").alias("stratum"), *VECTOR)
+    placed = placed.drop("counts_for")
 
     half = len(VECTOR) // 2
     point = _chi_square_point(KEPT_SHARE, half)

@@ -42,6 +42,16 @@ def test_outliers_are_rejected(spark):
     assert len(kept & set(range(150))) >= 148 and not kept & set(range(150, 165))
 
 
+def test_small_sources_and_languages_are_judged(spark):
+    rng = random.Random(3)
+    speak = lambda: [rng.choice("thing other make right there where every small large world".split()) + rng.choice("abcdef") for _ in range(120)]
+    groups = [("en", "web", 150, ""), ("en", "notes", 20, ""), ("en", "notes", 3, "### "), ("xx", "web", 5, ""), (None, None, 2, "### ")]
+    rows = [(" ".join(speak()) if not junk else junk.join(speak()), lang, source, junk) for lang, source, n, junk in groups for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string, junk string")
+    kept = {r.id for r in outliers.judge_quality(docs).where("kept").collect()}
+    assert not kept & {i for i, r in enumerate(rows) if r[3]} and len(kept) >= 172
+
+
 def test_mix_meets_targets(odd_docs, no_docs):
     drawn = mixing.draw_mix(odd_docs).collect()
     sizes, taken, targets, largest = Counter(), Counter(), {}, Counter()
