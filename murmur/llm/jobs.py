@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from murmur.llm import (
     backoff_lm,
+    contamination,
     exact,
+    filter_audit,
     language,
     mixing,
     near,
     outliers,
     repeats,
+    search,
     sentence_pieces,
     token_lists,
     toxicity,
@@ -109,3 +112,30 @@ def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", in_fold("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document lies in passages of ``benchmark`` items, and a digest of these items' ids."""
+    found = contamination.find_contamination(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    names = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for the text of every ``benchmark`` item."""
+    found = search.search_documents(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def filter_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes per language, in every order of the filters."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    failures = filter_audit.count_failures(documents(spark, base_dir), labels)
+    return filter_audit.audit_orders(failures, filter_audit.FILTERS, ("good", "toxic"))
