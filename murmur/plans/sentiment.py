@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.config import bounded_rows
 from murmur.functions.sentiment import Lexicon, polarity
+from murmur.functions.term_search import TermSearch
 from murmur.functions.text import clean_text, join_lines, words
 from murmur.functions.timeparts import utc_date
 from murmur.functions.topics import TopicDictionary
@@ -78,23 +79,9 @@ def line_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 def track_filter_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts mentioning a dictionary term as a whole term (non-word boundaries),
     with the lowest priority among the matching terms."""
-    dictionary = topic_dictionary(spark, base_dir)
-    lowered = F.lower(F.col("text"))
-    expr = None
-    by_priority: dict[int, set[str]] = {}
-    for priority, _, terms in dictionary.topics:
-        by_priority.setdefault(priority, set()).update(terms)
-    for priority in sorted(by_priority):
-        pattern = "|".join(_regex_escape(t) for t in sorted(by_priority[priority]))
-        cond = lowered.rlike(f"(^|[^A-Za-z0-9_])({pattern})($|[^A-Za-z0-9_])")
-        expr = F.when(cond, F.lit(priority)) if expr is None else expr.when(cond, F.lit(priority))
+    priority = topic_dictionary(spark, base_dir).whole_term_priority(F.col("text"))
     posts = current_posts(spark, base_dir).where(F.col("text").isNotNull())
-    out = posts.select("post_id", (expr if expr is not None else F.lit(None)).cast("int").alias("priority"))
-    return out.where(F.col("priority").isNotNull())
-
-
-def _regex_escape(term: str) -> str:
-    return "".join("\\" + c if not c.isalnum() else c for c in term)
+    return posts.select("post_id", priority.alias("priority")).where(F.col("priority").isNotNull())
 
 
 def topic_sentiment_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,15 +191,10 @@ def topic_dictionary_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     fused = low.where(F.instr(F.expr("substring(term, 2)"), "#") > 0).select(
         "priority", "topic", "term", F.lit("fused").alias("issue")
     )
-    # Shadowing compares every term with every other term's text; the
-    # dictionary is a fixed, size-checked table, so the other terms are
-    # compiled into one literal array.
-    rows = bounded_rows(low.select("low").distinct(), what="topic dictionary")
-    dictionary_terms = sorted({r["low"] for r in rows if r["low"] is not None})
-    others = F.array(*[F.lit(t) for t in dictionary_terms]) if dictionary_terms else F.array().cast("array<string>")
-    shadow = low.where(
-        F.exists(others, lambda o: (o != F.col("low")) & (F.instr(F.col("low"), o) > 0))
-    ).select("priority", "topic", "term", F.lit("shadowed").alias("issue"))
+    # A shadowed term holds another one's text besides its own.
+    distinct_terms = low.where(F.col("low").isNotNull()).select("low").distinct().toArrow()["low"].to_pylist()
+    found = TermSearch({term: [number] for number, term in enumerate(distinct_terms)}).labels_in(F.col("low"))
+    shadow = low.where(F.size(found) > 1).select("priority", "topic", "term", F.lit("shadowed").alias("issue"))
     return rep.unionByName(fused).unionByName(shadow)
 
 
