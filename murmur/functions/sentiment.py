@@ -17,7 +17,8 @@ reduced to the rules the counting jobs use:
 Everything is evaluated per row with higher-order array functions over a
 literal map compiled from the lexicon, so scoring needs no join, no shuffle
 and no Python worker, and works unchanged on streams.  Large lexicons are
-split into hash buckets of small maps so each lookup stays short.
+split into hash buckets of small maps so each lookup stays short.  A lexicon
+beyond that is joined with the words instead (``murmur.operators.lexicon_join``).
 """
 
 from __future__ import annotations
@@ -147,6 +148,17 @@ class Lexicon:
             ),
         )
 
+    def compound_of(self, info: Column, first_contrast: Column) -> Column:
+        """Compound score from the lookups of a line's words, in order, and the
+        1-based place of its first contrast word (0 if none)."""
+        return let(
+            info,
+            lambda known: let(
+                self._total(self._adjusted(known), first_contrast),
+                lambda s: F.round(s / F.sqrt(s * s + F.lit(self.alpha)), 4),
+            ),
+        )
+
     def score(self, line: Column, clean: bool = True) -> Column:
         """Compound score of ``line`` as a single expression.
 
@@ -156,13 +168,7 @@ class Lexicon:
         text = clean_text(line) if clean else line
         return let(
             words(text),
-            lambda ws: let(
-                F.transform(ws, self.lookup),
-                lambda info: let(
-                    self._total(self._adjusted(info), F.array_position(ws, self.contrast_word)),
-                    lambda s: F.round(s / F.sqrt(s * s + F.lit(self.alpha)), 4),
-                ),
-            ),
+            lambda ws: self.compound_of(F.transform(ws, self.lookup), F.array_position(ws, self.contrast_word)),
         )
 
     def with_compound(self, df: DataFrame, line: str, out: str = "compound", clean: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from murmur.functions.sentiment import Lexicon
 from murmur.functions.text import split_lines
 from murmur.functions.topics import TopicDictionary
 from murmur.operators.dedup import current_statuses
+from murmur.operators.lexicon_join import JoinedLexicon, read_lexicon
 from murmur.sources.tables import read_table
 
 ENGLISH = "en"
@@ -50,8 +51,8 @@ def topic_dictionary(spark: SparkSession, base_dir: str) -> TopicDictionary:
     return TopicDictionary.from_table(read_table(spark, base_dir, "topic_terms"))
 
 
-def lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
-    return Lexicon.from_tables(read_table(spark, base_dir, "lexicon"), read_table(spark, base_dir, "modifiers"))
+def lexicon(spark: SparkSession, base_dir: str) -> Lexicon | JoinedLexicon:
+    return read_lexicon(read_table(spark, base_dir, "lexicon"), read_table(spark, base_dir, "modifiers"))
 
 
 # SQL of the shared inputs, used by the DuckDB statements that state what

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.text import clean_text, words
-from murmur.plans.inputs import current_posts, english_posts, lexicon, lines_of, topic_dictionary
+from murmur.plans.inputs import current_posts, english_posts, lines_of, topic_dictionary
 from murmur.plans.trends import hashtag_count_history
+from murmur.sources.tables import read_table
 
 HASHED_FEATURES = 1 << 14
 HELD_OUT_SHARE = 0.2
@@ -133,22 +134,15 @@ def lexicon_expansion(spark: SparkSession, base_dir: str, min_lines: int = 20) -
     Each English line with lexicon words gets the mean valence of its
     distinct lexicon words; an unknown word (neither a lexicon nor a modifier
     word) seen in at least ``min_lines`` such lines gets the mean of their
-    scores.  Lines are scored from their own word arrays with the compiled
-    lexicon, so the only shuffle is the per-word aggregate."""
-    lex = lexicon(spark, base_dir)
-    lines = lines_of(english_posts(spark, base_dir)).select(F.array_distinct(words(clean_text(F.col("line")))).alias("ws"))
-    looked = lines.select("ws", F.transform("ws", lex.lookup).alias("info"))
-    per_line = F.struct(
-        F.aggregate(
-            F.filter(F.transform("info", lambda x: x["v"]), lambda v: v.isNotNull()),
-            F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
-            lambda acc, v: F.struct((acc["s"] + v).alias("s"), (acc["n"] + 1).alias("n")),
-        ).alias("known"),
-        F.filter(F.arrays_zip("ws", "info"), lambda p: p["info"].isNull()).alias("unknown"),
-    )
-    scored = looked.select(F.inline(F.array(per_line))).where(F.col("known.n") > 0)
-    unknown = scored.select(
-        (F.col("known.s") / F.col("known.n")).alias("score"), F.explode(F.transform("unknown", lambda p: p["ws"])).alias("word")
+    scores.  The lexicon is joined with the words, so it may have any size."""
+    lexicon, modifiers = (read_table(spark, base_dir, name) for name in ("lexicon", "modifiers"))
+    known = lexicon.groupBy("token").agg(F.max("valence").alias("valence"))
+    known = known.join(modifiers.select("token").distinct(), "token", "full").select(F.col("token").alias("word"), "valence", F.lit(True).alias("known"))
+    lines = lines_of(english_posts(spark, base_dir))
+    distinct_words = F.explode(F.array_distinct(words(clean_text(F.col("line"))))).alias("word")
+    of_line = lines.select("post_id", "line_no", distinct_words).join(known, "word", "left").groupBy("post_id", "line_no").agg(
+        F.avg("valence").alias("score"), F.collect_list(F.when(F.col("known").isNull(), F.col("word"))).alias("unknown")
     )
+    unknown = of_line.where(F.col("score").isNotNull()).select("score", F.explode("unknown").alias("word"))
     out = unknown.groupBy("word").agg(F.count(F.lit(1)).alias("lines"), F.avg("score").alias("valence_est"))
     return out.where(F.col("lines") >= min_lines)

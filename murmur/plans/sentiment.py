@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.functions.config import bounded_rows
 from murmur.functions.sentiment import Lexicon, polarity
 from murmur.functions.term_search import TermSearch
 from murmur.functions.text import clean_text, join_lines, words
@@ -163,12 +162,12 @@ def competing_topic_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def lexicon_coverage_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = current_posts(spark, base_dir).where(F.col("text").isNotNull())
     toks = posts.select("lang", F.explode(words(clean_text(F.col("text")))).alias("token"))
-    lex = read_table(spark, base_dir, "lexicon").select("token").distinct()
-    # The lexicon is a fixed, size-checked configuration table.
-    known = set(r["token"] for r in bounded_rows(lex, what="lexicon"))
-    flagged = toks.withColumn("known", F.col("token").isin(*[F.lit(t) for t in sorted(known)]) if known else F.lit(False))
+    lex = read_table(spark, base_dir, "lexicon").select("token", F.lit(True).alias("known")).distinct()
+    # Counted per word first, so that common words reach the join as a few rows.
+    counted = toks.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n"))
+    flagged = counted.join(lex, "token", "left")
     out = flagged.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("tokens"), F.count(F.when(F.col("known"), 1)).alias("known")
+        F.sum("n").alias("tokens"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("known")
     )
     return out.withColumn("coverage", F.col("known") / F.col("tokens"))
 
