@@ -30,8 +30,8 @@ TOKEN_SEPARATOR = r"[ \r\n]"
 # Cleaning pattern applied in one left-to-right pass, earlier forms first:
 # a mention ('@' plus ASCII letters or digits), one character other than an
 # ASCII letter, digit, space or tab, or a link (word characters, '://', and
-# non-whitespace).
-CLEAN_PATTERN = r"(@[A-Za-z0-9]+)|([^0-9A-Za-z \t])|(\w+://\S+)"
+# everything up to white space, which in some scripts is wider than ASCII).
+CLEAN_PATTERN = r"(@[A-Za-z0-9]+)|([^0-9A-Za-z \t])|(\w+://[^\s\p{Z}\x{1C}-\x{1F}\x{85}]+)"
 
 
 def _col(c: Column | str) -> Column:

@@ -93,7 +93,7 @@ watch AS (SELECT DISTINCT lower(tag) AS tag FROM watch_tags)"""
 
 # The cleaning pattern, as in murmur.functions.text.
 CLEAN_SQL = (
-    "trim(regexp_replace(regexp_replace(lower({x}), '(@[A-Za-z0-9]+)|([^0-9A-Za-z \\t])|(\\w+://\\S+)', ' ', 'g'),"
+    "trim(regexp_replace(regexp_replace(lower({x}), '(@[A-Za-z0-9]+)|([^0-9A-Za-z \\t])|(\\w+://[^\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+)', ' ', 'g'),"
     " '[ \\t]+', ' ', 'g'))"
 )
 

@@ -8,13 +8,18 @@ top-level ``text`` is a string (the empty string included); otherwise it is
 rejected as ``malformed`` (not a JSON object), ``no_text`` (an object without
 ``text``, such as delete and rate notices) or ``text_not_string``.
 
+An object that repeats a key is still an object; the key's last value counts.
+
 Everything here is a per-row expression, so the same functions serve batch
 reads and Structured Streaming.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.text import split_lines
@@ -32,14 +37,31 @@ DAY_NAME = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Expressions that are added to a DataFrame meanwhile parse objects with repeated keys, the last value counting.
+
+    Spark fixes this setting when an expression joins a plan, so the session gets its own value back."""
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
 def parsed(value: Column) -> Column:
     """The message as a VARIANT when it is a JSON object; null when it is not
     valid JSON, not an object, or carries text after the closing brace."""
     ends_clean = F.regexp_like(value, F.lit(r"\}[ \t\r\n]*$"))
     # The parser stops after the first value, so the message is read as the first
-    # of two: anything left behind it breaks the pair.
+    # of two: anything left behind it breaks the pair or makes it longer.
     pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
-    alone = lambda v: F.when(json_type(v, "$[1]") == "STRING", F.variant_get(v, "$[0]", "variant"))
+    two = lambda v: (json_type(v, "$[1]") == "STRING") & json_type(v, "$[2]").isNull()
+    alone = lambda v: F.when(two(v), F.variant_get(v, "$[0]", "variant"))
     return F.when(ends_clean, F.get(F.transform(F.array(pair), alone), F.lit(0)))
 
 
@@ -86,7 +108,8 @@ def classify(feed: DataFrame) -> DataFrame:
     once = F.transform(
         F.array(parsed(F.col("value"))), lambda v: F.struct(v.alias("__v"), reason(v).alias("reason"))
     )
-    return feed.select("*", F.inline(once))
+    with repeated_keys_allowed(feed.sparkSession):
+        return feed.select("*", F.inline(once))
 
 
 def rejected(feed: DataFrame) -> DataFrame:
@@ -149,15 +172,20 @@ def post_fields(v: Column, received_at: Column) -> list[Column]:
     ]
 
 
+def _parsed_first_arrivals(feed: DataFrame) -> DataFrame:
+    with repeated_keys_allowed(feed.sparkSession):
+        return first_arrivals(feed).withColumn("__v", F.try_parse_json(F.col("value")))
+
+
 def parse_posts(feed: DataFrame) -> DataFrame:
     """One decoded post per id, from its first accepted arrival."""
-    first = first_arrivals(feed).withColumn("__v", F.try_parse_json(F.col("value")))
+    first = _parsed_first_arrivals(feed)
     return first.select(*post_fields(F.col("__v"), F.col("received_at")))
 
 
 def full_texts(feed: DataFrame) -> DataFrame:
     """post_id, is_retweet and the untruncated text of each first arrival."""
-    first = first_arrivals(feed).withColumn("__v", F.try_parse_json(F.col("value")))
+    first = _parsed_first_arrivals(feed)
     v = F.col("__v")
     is_rt = is_object(v, "$.retweeted_status")
     chosen = F.when(
@@ -172,5 +200,6 @@ def deleted_ids(feed: DataFrame) -> DataFrame:
     once = F.transform(
         F.array(parsed(F.col("value"))), lambda v: F.struct(long_at(v, "$.delete.status.id").alias("post_id"))
     )
-    notices = feed.select(F.inline(once))
+    with repeated_keys_allowed(feed.sparkSession):
+        notices = feed.select(F.inline(once))
     return notices.where(F.col("post_id").isNotNull()).distinct()
