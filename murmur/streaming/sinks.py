@@ -4,10 +4,8 @@
 micro-batch hands it the whole running state (complete output mode); it
 keeps the report rows (top k, or every key) and writes them to the snapshot
 table in the stored snapshot layout
-``(run_id, job, batch_id, emitted_at, label, n)``.  Each write of a batch
-goes to its own folder ``batch_id=N/attempt=<stamp>``; readers keep only the
-newest attempt of every batch, so a replayed batch replaces its rows without
-duplicating them and without deleting anything.  Optionally it prints the console
+``(run_id, job, batch_id, emitted_at, label, n)``, where a replayed batch
+replaces its rows (see ``murmur.streaming.batches``).  Optionally it prints the console
 report and hands aligned label/count lists to a publisher callback.  Only
 the bounded report (at most ``limit`` rows) ever reaches the driver.
 """
@@ -15,8 +13,6 @@ the bounded report (at most ``limit`` rows) ever reaches the driver.
 from __future__ import annotations
 
 import json
-import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,25 +21,11 @@ from pyspark.sql import functions as F
 
 from murmur.functions.timeparts import utc_text
 from murmur.operators.snapshots import LABEL_WIDTH
+from murmur.streaming.batches import read_batches, write_batch_attempt
 
 Publisher = Callable[[int, str, str], None]
 
 
-def write_batch_attempt(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a new attempt of that batch."""
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.drop("batch_id").write.parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
-
-
-def read_batches(spark, path: str) -> DataFrame:
-    """Rows of a table written by ``write_batch_attempt``: for every batch,
-    those of its newest attempt, with ``batch_id`` as a BIGINT column."""
-    df = spark.read.option("basePath", path).parquet(path)
-    df = df.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
-    newest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return df.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
-
-
 @dataclass
 class SnapshotSink:
     """foreachBatch target writing one snapshot per micro-batch."""

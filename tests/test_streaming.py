@@ -19,7 +19,8 @@ from murmur.sources import feed as fd
 from murmur.sources.lines import socket_lines, text_lines
 from murmur.sources.tables import FEED_RAW, RELAY_LINES, read_table
 from murmur.streaming import jobs
-from murmur.streaming.sinks import SnapshotSink, read_batches, read_snapshots, table_publisher
+from murmur.streaming.batches import read_batches
+from murmur.streaming.sinks import SnapshotSink, read_snapshots, table_publisher
 
 WATCH = Watchlist.of(["#Hoop", "#Bets", "#hoop"])
 
@@ -160,7 +161,7 @@ def test_tick_snapshots_stream_equals_batch(spark, scratch_dir):
     root = os.path.join(scratch_dir, "job")
     run_trends(spark, src, root, k=None)
     streamed = snapshot_table(spark, root + "/snapshots")
-    batch = ticks.tick_trend_snapshots(spark, base).collect()
+    batch = ticks.rebuilt_tag_totals(spark, base).collect()
     order = sorted({r["tick"] for r in batch})
     as_batches = {order.index(r["tick"]): {} for r in batch}
     for r in batch:
