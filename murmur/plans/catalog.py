@@ -12,6 +12,9 @@ _HELPERS = {
     "count_topic_polarity",
     "english_topic_lines",
     "merge_posts",
+    "merged_statuses",
+    "rebuilt_tag_totals",
+    "rebuilt_topic_totals",
     "fit_topic_classifier",
     "hourly_watch_counts",
 }

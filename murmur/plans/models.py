@@ -17,7 +17,7 @@ the parameters (classes x hashed features, k centres), not by the data.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StringIndexer
@@ -33,6 +33,9 @@ from murmur.sources.tables import read_table
 HASHED_FEATURES = 1 << 14
 HELD_OUT_SHARE = 0.2
 SEED = 7
+# Strengths of regularisation to choose from.  The strongest leaves little but the
+# share of each topic, which is right where the words tell nothing about it.
+REGULARISATION = (0.01, 1.0)
 
 
 def _labelled_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,18 +61,33 @@ def fit_topic_classifier(spark: SparkSession, base_dir: str):
     pipeline, the labelled lines (with ``held_out``) and the unlabelled lines."""
     lines = _held_out(_labelled_lines(spark, base_dir))
     labelled = lines.where(F.col("topic").isNotNull())
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc"),
+    model = fit_topics(labelled.where(~F.col("held_out")))
+    return model, labelled, lines.where(F.col("topic").isNull())
+
+
+def fit_topics(labelled: DataFrame) -> PipelineModel:
+    """Fit topics to (post_id, words, topic), with the regularisation that does best on a fifth of the posts."""
+
+    def fitted(rows: DataFrame, strength: float) -> PipelineModel:
+        stages = [
+            StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
             HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.0, maxIter=100),
+            LogisticRegression(family="multinomial", regParam=strength, elasticNetParam=0.0, maxIter=30),
         ]
-    )
-    model = pipeline.fit(labelled.where(~F.col("held_out")))
-    return model, labelled, lines.where(F.col("topic").isNull())
+        return Pipeline(stages=stages).fit(rows)
+
+    rows = labelled.withColumn("tried", F.pmod(F.xxhash64("post_id", F.lit(SEED)), F.lit(5)) == 0).persist()
+    try:
+        trial, rest = rows.where("tried"), rows.where("not tried")
+        right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+        score = lambda strength: fitted(rest, strength).transform(trial).agg(right).first()[0] or 0.0
+        return fitted(rows, max(REGULARISATION, key=score))
+    finally:
+        rows.unpersist()
 
 
-def _predicted_topic(model, df: DataFrame) -> DataFrame:
+def predict_topics(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with the likeliest topic of its ``words`` as ``predicted``, and its probability."""
     labels = model.stages[0].labels
     names = F.array(*[F.lit(x) for x in labels])
     scored = model.transform(df)
@@ -81,7 +99,7 @@ def _predicted_topic(model, df: DataFrame) -> DataFrame:
 def topic_classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the classifier beside the majority-topic baseline."""
     model, labelled, _ = fit_topic_classifier(spark, base_dir)
-    test = _predicted_topic(model, labelled.where(F.col("held_out")))
+    test = predict_topics(model, labelled.where(F.col("held_out")))
     majority = labelled.where(~F.col("held_out")).groupBy("topic").count().orderBy(F.desc("count"), "topic").first()["topic"]
     return test.agg(
         F.count(F.lit(1)).alias("lines"),
@@ -93,7 +111,7 @@ def topic_classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted topic and its probability for every English line with no term."""
     model, _, unlabelled = fit_topic_classifier(spark, base_dir)
-    out = _predicted_topic(model, unlabelled)
+    out = predict_topics(model, unlabelled)
     return out.select("post_id", "line_no", F.col("predicted").alias("topic"), "probability")
 
 

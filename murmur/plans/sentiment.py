@@ -110,6 +110,28 @@ def topic_net_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def topic_sentiment_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job B per post language: lines of current posts per language, topic and polarity."""
+    lines = lines_of(current_posts(spark, base_dir), keep=["lang"])
+    classified = classify_lines(lines, topic_dictionary(spark, base_dir), lexicon(spark, base_dir))
+    return classified.groupBy("lang", "topic", "polarity").agg(F.count(F.lit(1)).alias("n"))
+
+
+def polarity_threshold_sweep(
+    spark: SparkSession, base_dir: str, thresholds: tuple[str, ...] = ("0.05", "0.20", "0.50")
+) -> DataFrame:
+    """Lines per topic and polarity if a score had to lie beyond each of ``thresholds`` to count as positive or negative."""
+    lines = english_topic_lines(spark, base_dir).groupBy("topic", "compound").agg(F.count(F.lit(1)).alias("n"))
+    limits = F.array(*[F.lit(t).cast("decimal(3,2)") for t in thresholds])
+    at = lines.select("topic", "compound", "n", F.explode(limits).alias("threshold"))
+    limit = F.col("threshold").cast("double")
+    above, below = F.col("compound") > limit, F.col("compound") < -limit
+    count = lambda where: F.sum(F.when(where, F.col("n")).otherwise(0))
+    return at.groupBy("threshold", "topic").agg(
+        count(above).alias("positive"), count(~above & ~below).alias("neutral"), count(below).alias("negative")
+    )
+
+
 def topic_sentiment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily running line counts per (topic, polarity), empty days filled."""
     posts = english_posts(spark, base_dir).where(F.col("created_at").isNotNull())
@@ -214,6 +236,18 @@ src AS (SELECT row_number() OVER () AS __id, post_id, regexp_replace(text, '\\r\
 ).replace("FROM src LEFT JOIN sums", "FROM topics src LEFT JOIN sums") + """
 SELECT topic, polarity, count(*) AS n FROM polar GROUP BY topic, polarity"""
 
+_TOPIC_LINES = _ENGLISH_TOPIC_LINES.replace("WHERE lang = 'en'", "")
+
+LINES_PER_LANGUAGE_TOPIC_POLARITY_SQL = "WITH " + _TOPIC_LINES + """
+SELECT lang, topic, polarity, count(*) AS n FROM polar GROUP BY lang, topic, polarity"""
+
+TOPIC_POLARITY_PER_THRESHOLD_SQL = "WITH " + _ENGLISH_TOPIC_LINES + """,
+limits AS (SELECT unnest([0.05, 0.20, 0.50])::DECIMAL(3, 2) AS threshold)
+SELECT threshold, topic, count(*) FILTER (WHERE compound > threshold::DOUBLE) AS positive,
+       count(*) FILTER (WHERE abs(compound) <= threshold::DOUBLE) AS neutral,
+       count(*) FILTER (WHERE compound < -threshold::DOUBLE) AS negative
+FROM polar CROSS JOIN limits GROUP BY threshold, topic"""
+
 TOPIC_NET_SENTIMENT_SQL = "WITH " + _ENGLISH_TOPIC_LINES + """
 SELECT topic, count(*) FILTER (WHERE polarity = 'positive') AS positive,
        count(*) FILTER (WHERE polarity = 'neutral') AS neutral,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators import snapshots as snap
-from murmur.sources.commits import write_committed
+from murmur.session import scratch_root
+from murmur.sources.commits import read_committed, write_committed
 from murmur.sources.tables import read_table
 
 
@@ -14,8 +15,12 @@ def _snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "count_snapshots")
 
 
-def snapshot_table_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    return snap.compact(_snapshots(spark, base_dir))
+def snapshot_table_compaction(spark: SparkSession, base_dir: str, target_root: str | None = None) -> DataFrame:
+    """Compact the snapshot table, commit the result as its new version at ``target_root``
+    (see ``murmur.sources.commits``) and return that table."""
+    root = target_root or scratch_root(spark, "count-snapshots")
+    write_committed(snap.compact(_snapshots(spark, base_dir)), root)
+    return read_committed(spark, root)
 
 
 def latest_count_per_label(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,12 +42,6 @@ def dashboard_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.select("job", "run_id", "batch_id", F.col("snap_emitted_at").alias("emitted_at"), "labels", "data")
 
 
-def commit_compacted_snapshots(spark: SparkSession, base_dir: str, target_root: str) -> str:
-    """Write the compacted snapshot table as a new committed version under
-    ``target_root`` (see ``murmur.sources.commits``); returns the version."""
-    return write_committed(snapshot_table_compaction(spark, base_dir), target_root)
-
-
 # -- SQL statements of the same results, for checking against DuckDB --------
 
 COMPACTED_SNAPSHOTS_SQL = """

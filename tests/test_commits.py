@@ -22,7 +22,7 @@ def test_newest_commit_wins_and_partial_writes_stay_hidden(spark, scratch_dir):
 
 def test_compaction_commit_is_idempotent(spark, small_dir, scratch_dir):
     root = os.path.join(scratch_dir, "snaps")
-    snapshots.commit_compacted_snapshots(spark, small_dir, root)
+    snapshots.snapshot_table_compaction(spark, small_dir, root)
     first = read_committed(spark, root)
     again = compact(first)
     assert normalise(map(tuple, again.collect())) == normalise(map(tuple, first.collect()))
@@ -30,6 +30,6 @@ def test_compaction_commit_is_idempotent(spark, small_dir, scratch_dir):
 
 def test_merge_commit(spark, odd_dir, scratch_dir):
     root = os.path.join(scratch_dir, "statuses")
-    feed.commit_merged_statuses(spark, odd_dir, root)
+    feed.merge_feed_into_statuses(spark, odd_dir, root)
     stored = read_committed(spark, root)
     assert stored.count() == stored.select("post_id").distinct().count() > 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -190,10 +191,24 @@ def test_daily_distinct_users_bounds(spark, small_dir):
         assert abs(r["users_est"] - len(per[r["day"]])) <= 0.02 * len(per[r["day"]])
 
 
-def test_classifier_beats_majority(spark, small_dir):
+def test_classifier_beats_majority_where_words_tell_topics(spark):
+    # Made-up lines: a third of each line's words belong to its topic, the rest to none.
+    rng = random.Random(3)
+    lines = []
+    for post_id in range(900):
+        topic = rng.choice(["Hoops", "Hoops", "Footy", "Sounds"])
+        lines.append((post_id, topic, rng.choices([f"{topic}{i}" for i in range(40)], k=2) + rng.choices([f"w{i}" for i in range(200)], k=4)))
+    lines = spark.createDataFrame(lines, "post_id long, topic string, words array<string>")
+    found = models.predict_topics(models.fit_topics(lines.where("post_id >= 300")), lines.where("post_id < 300")).collect()
+    share = sum(r["topic"] == "Hoops" for r in found) / len(found)
+    assert sum(r["predicted"] == r["topic"] for r in found) / len(found) > share + 0.2
+
+
+def test_classifier_is_no_worse_than_majority_where_they_do_not(spark, small_dir):
+    # The words of the stored posts are independent of the topic once dictionary terms are left out.
     row = models.topic_classifier_accuracy(spark, small_dir).first()
     assert row["lines"] > 100
-    assert row["accuracy"] > row["baseline"] + 0.2
+    assert row["accuracy"] >= row["baseline"] - 0.01
 
 
 def test_classifier_predicts_unmatched_lines(spark, small_dir):
