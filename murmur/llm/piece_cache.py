@@ -18,16 +18,22 @@ from tokenizers import Tokenizer
 PIECES_PER_TEXT = 512
 
 
+def _size(piece: str) -> int:
+    """Bytes that a cached piece takes with its ids and its place in the dictionary, about."""
+    return 200 + 3 * len(piece)
+
+
 class PieceCache:
     """Encodes texts with ``tokenizer``; ids are little-endian unsigned 32-bit integers.
 
     ``marker`` is the character that stands for a space at the start of a
     token.  ``first_is_marked`` says whether the tokenizer puts one before the
-    first word too.  At most ``limit`` pieces are kept; the cache then starts
-    anew."""
+    first word too.  The pieces kept take about ``room`` bytes at most; the cache
+    then starts anew."""
 
-    def __init__(self, tokenizer: Tokenizer, marker: str, first_is_marked: bool, limit: int = 1_200_000) -> None:
-        self.tokenizer, self.marker, self.first_is_marked, self.limit = tokenizer, marker, first_is_marked, limit
+    def __init__(self, tokenizer: Tokenizer, marker: str, first_is_marked: bool, room: int = 80 << 20) -> None:
+        self.tokenizer, self.marker, self.first_is_marked, self.room = tokenizer, marker, first_is_marked, room
+        self.held = 0
         vocabulary = tokenizer.get_vocab()
         self.starts = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.starts[[i for token, i in vocabulary.items() if token.startswith(marker)]] = True
@@ -45,8 +51,11 @@ class PieceCache:
         )
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.ids) + len(pieces) > self.limit:
+        size = sum(map(_size, pieces))
+        if self.held + size > self.room:
             self.ids.clear()
+            self.held = 0
+        self.held += size
         alone = [p for p in pieces if self._stands_alone(p)]
         self.ids.update(dict.fromkeys(pieces))
         groups = [alone[i : i + PIECES_PER_TEXT] for i in range(0, len(alone), PIECES_PER_TEXT)]
@@ -72,7 +81,7 @@ class PieceCache:
         new = {pieces[i] for pieces, missing in zip(split, gaps, strict=True) for i in missing}.difference(self.ids)
         if new:
             self._learn(new)
-        if len(self.heads) > self.limit // 10:
+        if len(self.heads) > self.room // 2000:
             self.heads.clear()
         if fresh := [h for h in set(heads).difference(self.heads)]:
             self.heads.update(zip(fresh, self._whole(fresh), strict=True))

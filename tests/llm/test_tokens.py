@@ -52,7 +52,7 @@ def test_ids_that_no_text_gives_decode_as_the_library_does(tokenizer_dir):
 
 def test_a_full_word_cache_starts_anew(tokenizer_dir):
     plain = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    cache = PieceCache(plain, "Ġ", first_is_marked=False, limit=4)
+    cache = PieceCache(plain, "Ġ", first_is_marked=False, room=850)
     for texts in (["a few words", "two  spaces"], ["a few other words here", "few\n lines"], ["words of a few"]):
         want = [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
         assert cache.encode(texts) == want
