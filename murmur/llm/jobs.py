@@ -100,7 +100,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that has not seen the labels of the held-out fifth."""
     docs = documents(spark, base_dir)
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic").where(~in_fold("doc_id", 5))
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    sample = toxicity.sampled_labels(labels)
+    model = toxicity.train(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     found = toxicity.score_toxicity(docs, model).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", in_fold("doc_id", 5).alias("held_out"), "score", "predicted")
 

@@ -190,6 +190,16 @@ def _fit(blamed: list[str], typical: list[str]) -> ToxicityModel:
     return ToxicityModel(table, float(machine[-1]))
 
 
+def sampled_labels(labels: DataFrame, id_column: str = "doc_id", label_column: str = "toxic", texts_per_class: int = 4000) -> DataFrame:
+    """About ``texts_per_class`` ids of each label (0 or 1), chosen by a hash of the id: enough for ``train``.
+
+    So few rows find their texts by a broadcast join, which moves no text."""
+    rows = labels.select(id_column, label_column).dropna().distinct()
+    sizes = rows.groupBy(label_column).agg(F.count(F.lit(1)).alias("n_of_label"))
+    place = F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return rows.join(F.broadcast(sizes), label_column).where(place * F.col("n_of_label") < texts_per_class).select(id_column, label_column)
+
+
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", texts_per_class: int = 4000) -> ToxicityModel:
     """Learn from about ``texts_per_class`` texts of each label (0 or 1), chosen by a hash of the text."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")).dropna()
