@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from murmur.llm import backoff_lm, language, mixing, outliers, toxicity
+from murmur.llm.backoff_lm import backoff_arcs, traverse
 from tests.llm.conftest import odd_rows, words
 
 
@@ -166,9 +167,37 @@ def test_automaton_is_a_distribution():
         total = 0.0
         for word in (0, 1, 2, 3, 9):  # 9 stands for all unseen words
             run = [*history, word]
-            ones, twos, threes = (
-                np.array([counts[tuple(run[i : i + n])] for i in range(len(run) - n + 1)], dtype=float) for n in (1, 2, 3)
-            )
-            places = np.arange(len(run))
-            total += 10 ** backoff_lm.log_chances(ones, twos, threes, places[1:], places[2:], room)[-1]
+            runs = [
+                (np.array([counts[tuple(run[i : i + n])] for i in range(len(run) - n + 1)], dtype=float), np.arange(n - 1, len(run)))
+                for n in (1, 2, 3)
+            ]
+            arcs, failures = backoff_arcs(runs, len(run), room)
+            before = traverse(arcs[:, :-1], failures[:, :-1], [len(history)])[0]
+            total += 10 ** (traverse(arcs, failures, [len(run)])[0] - before)
         assert math.isclose(total, 1, rel_tol=1e-9)
+
+
+def test_scores_follow_the_automaton(spark, monkeypatch):
+    """Scores equal those of the recursive definition, for texts inside and outside the training rows."""
+    monkeypatch.setattr(backoff_lm, "PART_TOKENS", 300)
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", weights=[9, 7, 5, 3, 2, 1, 1, 1], k=rng.randint(0, 40))) for _ in range(120)]
+    rows = [*enumerate([*texts, None, "", "A b\tC", "new words only"])]
+    learnt = [[*words(t), None] for i, t in rows if i % 4]
+    runs = Counter(tuple(t[i : i + n]) for t in learnt for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total = sum(map(len, learnt))
+    room = total + 0.1 * (sum(len(r) == 1 for r in runs) + 1)
+
+    def chance(history: tuple, word: str | None) -> float:
+        if not history:
+            return (runs[word,] + 0.1) / room
+        worth = backoff_lm.PRIOR[len(history) - 1]
+        return (runs[*history, word] + worth * chance(history[1:], word)) / (runs[history] + worth)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.id: r.score for r in backoff_lm.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    assert len(got) == len(rows)
+    for i, text in rows:
+        tokens = [*words(text), None]
+        want = sum(math.log10(chance(tuple(tokens[max(0, k - 2) : k]), t)) for k, t in enumerate(tokens))
+        assert math.isclose(got[i], want, rel_tol=1e-9), (i, text)
