@@ -129,9 +129,9 @@ class Lexicon:
 
         return F.transform(info, adjust)
 
-    def _total(self, adjusted: Column, first_contrast: Column) -> Column:
-        """Sum of valences with the contrast-word scaling, ``first_contrast``
-        being the 1-based position of the first contrast word (0 if none)."""
+    def _scaled(self, adjusted: Column, first_contrast: Column) -> Column:
+        """Valences with the contrast-word scaling, ``first_contrast`` being
+        the 1-based position of the first contrast word (0 if none)."""
         def factor_at(i: Column, fc: Column) -> Column:
             return (
                 F.when(i + 1 < fc, F.lit(self.before_contrast))
@@ -141,20 +141,20 @@ class Lexicon:
 
         return let(
             first_contrast,
-            lambda fc: F.aggregate(
-                F.transform(adjusted, lambda v, i: v * F.when(fc == 0, F.lit(1.0)).otherwise(factor_at(i, fc))),
-                F.lit(0.0),
-                lambda acc, v: acc + v,
-            ),
+            lambda fc: F.transform(adjusted, lambda v, i: v * F.when(fc == 0, F.lit(1.0)).otherwise(factor_at(i, fc))),
         )
 
+    def contributions_of(self, info: Column, first_contrast: Column) -> Column:
+        """What each word of a line adds to its sum of valences, in order; arguments as in ``compound_of``."""
+        return let(info, lambda known: self._scaled(self._adjusted(known), first_contrast))
+
     def compound_of(self, info: Column, first_contrast: Column) -> Column:
         """Compound score from the lookups of a line's words, in order, and the
         1-based place of its first contrast word (0 if none)."""
         return let(
             info,
             lambda known: let(
-                self._total(self._adjusted(known), first_contrast),
+                F.aggregate(self._scaled(self._adjusted(known), first_contrast), F.lit(0.0), lambda acc, v: acc + v),
                 lambda s: F.round(s / F.sqrt(s * s + F.lit(self.alpha)), 4),
             ),
         )

@@ -57,15 +57,38 @@ class JoinedLexicon:
         if df.isStreaming:
             return self._with_looked_up_words(df.withColumn("__words", words(text)), out)
         keyed = df.withColumn("__clean", text).withColumn("__text", F.unhex(F.sha2(F.col("__clean"), 256)))
+        scored = self._found(keyed, "at", "v", "k", "w").select("__text", self.rules.compound_of(F.col("info"), F.col("contrast")).alias("__compound"))
+        compound = F.when(F.col("__text").isNotNull(), F.coalesce("__compound", F.lit(0.0)))  # a text without words scores 0
+        return keyed.join(scored, "__text", "left").select(*df.columns, compound.alias(out))
+
+    def _found(self, keyed: DataFrame, *fields: str) -> DataFrame:
+        """The words of every distinct text, in order and with their entries, and the place of its first contrast word."""
         texts = keyed.where(F.col("__text").isNotNull()).select("__text", "__clean").dropDuplicates(["__text"])
         placed = texts.select("__text", F.posexplode(words(F.col("__clean"))).alias("at", "token"))
-        found = placed.join(self.entries, "token", "left").groupBy("__text").agg(
-            F.sort_array(F.collect_list(F.struct("at", "v", "k", "w"))).alias("info"),
+        return placed.join(self.entries, "token", "left").groupBy("__text").agg(
+            F.sort_array(F.collect_list(F.struct(*fields))).alias("info"),
             F.coalesce(F.min(F.when(F.col("token") == self.rules.contrast_word, F.col("at") + 1)), F.lit(0)).alias("contrast"),
         )
-        scored = found.select("__text", self.rules.compound_of(F.col("info"), F.col("contrast")).alias("__compound"))
-        compound = F.when(F.col("__text").isNotNull(), F.coalesce("__compound", F.lit(0.0)))  # a text without words scores 0
-        return keyed.join(scored, "__text", "left").select(*df.columns, compound.alias(out))
+
+    def word_effects(self, df: DataFrame, line: str, group: str) -> DataFrame:
+        """What each lexicon word does to the lines of each ``group``: (group, word, occurrences, raised, lowered).
+
+        ``raised`` and ``lowered`` sum the word's positive and negative contributions, after the
+        scoring rules, so a negated positive word lowers.  Equal lines of a group are scored once."""
+        keyed = df.select(group, clean_text(F.col(line)).alias("__clean"))
+        keyed = keyed.withColumn("__text", F.unhex(F.sha2(F.col("__clean"), 256)))
+        lines = keyed.groupBy(group, "__text").agg(F.count(F.lit(1)).alias("n"))
+        found = self._found(keyed, "at", "v", "k", "w", "token")
+        effects = F.arrays_zip(F.col("info.token").alias("word"), F.col("info.v").alias("v"), F.col("effects"))
+        found = found.withColumn("effects", self.rules.contributions_of(F.col("info"), F.col("contrast")))
+        found = found.select("__text", F.filter(effects, lambda e: e["v"].isNotNull()).alias("known"))
+        each = lines.join(found, "__text").select(group, "n", F.inline("known"))
+        effect, n = F.col("effects"), F.col("n")
+        return each.groupBy(group, "word").agg(
+            F.sum("n").alias("occurrences"),
+            F.sum(n * F.greatest(effect, F.lit(0.0))).alias("raised"),
+            F.sum(n * F.least(effect, F.lit(0.0))).alias("lowered"),
+        )
 
     def _with_looked_up_words(self, df: DataFrame, out: str) -> DataFrame:
         rows = self.entries.toArrow()

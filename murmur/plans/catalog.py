@@ -12,6 +12,8 @@ _HELPERS = {
     "count_topic_polarity",
     "english_topic_lines",
     "merge_posts",
+    "compare_posts",
+    "lost_posts",
     "merged_statuses",
     "rebuilt_tag_totals",
     "rebuilt_topic_totals",

@@ -19,7 +19,8 @@ from murmur.functions.text import clean_text, join_lines, words
 from murmur.functions.timeparts import utc_date
 from murmur.functions.topics import TopicDictionary
 from murmur.operators.history import filled_running_totals
-from murmur.operators.ranking import top_k
+from murmur.operators.lexicon_join import JoinedLexicon
+from murmur.operators.ranking import top_k, top_k_per_group
 from murmur.plans.inputs import (
     CLEAN_SQL,
     CURRENT_LINES_CTE,
@@ -95,6 +96,26 @@ def topic_sentiment_by_post(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_topic_polarity(classified)
 
 
+def topic_sentiment_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which lexicon words raise or lower the sentiment of each topic's English lines, and by how much."""
+    lines = lines_of(english_posts(spark, base_dir), keep=[])
+    topical = topic_dictionary(spark, base_dir).with_topic(lines, "line").where(F.col("topic").isNotNull())
+    words = JoinedLexicon(read_table(spark, base_dir, "lexicon"), read_table(spark, base_dir, "modifiers"))
+    return words.word_effects(topical, "line", "topic")
+
+
+def sentiment_labelling_sample(spark: SparkSession, base_dir: str, size: int = 20) -> DataFrame:
+    """Up to ``size`` lines per topic and polarity for people to label, so that scores can be checked.
+
+    Lines that are equal once cleaned are one candidate.  The digests of the cleaned lines
+    decide, so the draw repeats, and a larger one contains the smaller."""
+    lines = english_topic_lines(spark, base_dir).withColumn("digest", F.sha2(clean_text(F.col("line")), 256))
+    first = F.min(F.struct("post_id", "line_no", "line")).alias("first")
+    candidates = lines.groupBy("topic", "polarity", "digest").agg(first)
+    drawn = top_k_per_group(candidates, ["topic", "polarity"], size, [F.asc("digest")])
+    return drawn.select("topic", "polarity", "first.*")
+
+
 def topic_net_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = topic_sentiment_batch(spark, base_dir)
     wide = counts.groupBy("topic").agg(
@@ -248,6 +269,20 @@ SELECT threshold, topic, count(*) FILTER (WHERE compound > threshold::DOUBLE) AS
        count(*) FILTER (WHERE compound < -threshold::DOUBLE) AS negative
 FROM polar CROSS JOIN limits GROUP BY threshold, topic"""
 
+TOPIC_WORD_EFFECTS_SQL = "WITH " + _ENGLISH_TOPIC_LINES + """,
+effects AS (
+  SELECT __id, word, a3 * CASE WHEN fb IS NULL OR pos = fb THEN 1.0 WHEN pos < fb THEN 0.5 ELSE 1.5 END AS effect
+  FROM step3 WHERE v IS NOT NULL)
+SELECT topic, word, count(*) AS occurrences, sum(greatest(effect, 0.0)) AS raised, sum(least(effect, 0.0)) AS lowered
+FROM effects JOIN topics USING (__id) GROUP BY topic, word"""
+
+LINES_TO_LABEL_SQL = "WITH " + _ENGLISH_TOPIC_LINES + """,
+keyed AS (SELECT *, sha256(""" + CLEAN_SQL.format(x="line") + """) AS digest FROM polar),
+candidates AS (
+  SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY topic, polarity, digest ORDER BY post_id, line_no) = 1)
+SELECT topic, polarity, post_id, line_no, line FROM candidates
+QUALIFY row_number() OVER (PARTITION BY topic, polarity ORDER BY digest) <= 20"""
+
 TOPIC_NET_SENTIMENT_SQL = "WITH " + _ENGLISH_TOPIC_LINES + """
 SELECT topic, count(*) FILTER (WHERE polarity = 'positive') AS positive,
        count(*) FILTER (WHERE polarity = 'neutral') AS neutral,
