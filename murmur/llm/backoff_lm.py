@@ -35,7 +35,7 @@ CHUNK_TOKENS = 1 << 20
 PART_TOKENS = 1 << 20
 ADDED = 0.1
 # How many observations the chance after the shorter history is worth, for histories of one and two words.
-PRIOR = (500.0, 50.0)
+PRIOR = (2000.0, 10.0)
 END = np.uint64(0x5851F42D4C957F2D)
 # Bits of the names of runs: words are told apart by 64.  With 56 for longer runs, one in 70,000 shares its
 # count with another once there are a million million of them.

@@ -4,11 +4,12 @@ Tokenizers that start a new token at every space between words encode a text as
 the concatenation of its space-separated pieces.  Real text repeats its words,
 so a worker keeps the ids of the pieces it has seen and sends only new ones to
 the library, in batches that the library's threads share.  Texts in which a
-space touches other white space are encoded whole.
+space touches other white space, or with special tokens, are encoded whole.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Sequence
 
@@ -35,6 +36,9 @@ class PieceCache:
         self.tokenizer, self.marker, self.first_is_marked, self.room = tokenizer, marker, first_is_marked, room
         self.held = 0
         vocabulary = tokenizer.get_vocab()
+        # Texts that the tokenizer takes for special tokens, unless it is told to read them as any other.
+        added = [] if tokenizer.encode_special_tokens else [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.content]
+        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.starts = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.starts[[i for token, i in vocabulary.items() if token.startswith(marker)]] = True
         self.ids: dict[str, bytes | None] = {}
@@ -74,7 +78,8 @@ class PieceCache:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [text.split(" ") for text in texts]
+        special = [self.special.search(text) is not None for text in texts]
+        split = [[""] if apart else text.split(" ") for text, apart in zip(texts, special, strict=True)]
         heads = [""] * len(texts) if self.first_is_marked else [pieces.pop(0) for pieces in split]
         found = [list(map(self.ids.get, pieces)) for pieces in split]
         gaps = [[i for i, ids in enumerate(parts) if ids is None] for parts in found]
@@ -86,10 +91,10 @@ class PieceCache:
         if fresh := [h for h in set(heads).difference(self.heads)]:
             self.heads.update(zip(fresh, self._whole(fresh), strict=True))
         out: list[bytes | None] = []
-        for head, pieces, parts, missing in zip(heads, split, found, gaps, strict=True):
+        for apart, head, pieces, parts, missing in zip(special, heads, split, found, gaps, strict=True):
             for i in missing:
                 parts[i] = self.ids.get(pieces[i])
-            whole = any(parts[i] is None for i in missing) or (head and head[-1].isspace())
+            whole = apart or any(parts[i] is None for i in missing) or (head and head[-1].isspace())
             out.append(None if whole else self.heads[head] + b"".join(parts))
         rest = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(rest, self._whole([texts[i] for i in rest]), strict=True):

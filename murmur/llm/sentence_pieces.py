@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from murmur.llm.piece_cache import PieceCache
@@ -200,9 +200,15 @@ def piece_encoder(data: bytes) -> Callable[[list[str]], list[bytes]]:
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str, text_column: str = "text", ids_column: str = "token_ids"
+    docs: DataFrame,
+    model_file: str,
+    text_column: str = "text",
+    ids_column: str = "token_ids",
+    check_column: str | None = None,
 ) -> DataFrame:
-    """``docs`` with the ids of every whole text in ``ids_column`` (null: no ids)."""
+    """``docs`` with the ids of every whole text in ``ids_column`` (null: no ids).
+
+    If ``check_column`` is named, the ids are decoded again, and it tells whether they give the text back."""
     names, model = docs.columns, Path(model_file).read_bytes()
     at = names.index(text_column)
 
@@ -216,9 +222,17 @@ def encode_pieces(
                 lists = pa.ListArray.from_arrays(
                     pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
                 )
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*names, ids_column])
-
-    return docs.mapInArrow(encode, StructType([*docs.schema, StructField(ids_column, ArrayType(IntegerType()))]))
+                columns = [*rows.columns, lists]
+                if check_column is not None:
+                    decoded = piece_decoder(model).decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), bounds)
+                    texts = [t or "" for t in rows.column(at).to_pylist()]
+                    columns.append(pa.array([a == b for a, b in zip(texts, decoded, strict=True)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
+
+    fields = [*docs.schema, StructField(ids_column, ArrayType(IntegerType()))]
+    if check_column is not None:
+        fields.append(StructField(check_column, BooleanType()))
+    return docs.mapInArrow(encode, StructType(fields))
 
 
 def decode_pieces(

@@ -28,12 +28,10 @@ TEXTS_PER_CALL = 256
 
 @lru_cache(maxsize=1)
 def byte_level_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
-    """Encoder for the JSON text of a byte-level BPE tokenizer; a special token's text is ordinary text.
+    """Encoder for the JSON text of a byte-level BPE tokenizer; the text of a special token gives that token.
 
     Kept between the tasks of a worker, with the words it has seen."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return PieceCache(tokenizer, "Ġ", first_is_marked=False).encode
+    return PieceCache(Tokenizer.from_str(definition), "Ġ", first_is_marked=False).encode
 
 
 def _encoding(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

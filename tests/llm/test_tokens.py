@@ -9,6 +9,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from murmur.llm import sentence_pieces, token_lists
 from murmur.llm.piece_cache import PieceCache
 from tests.llm.conftest import odd_rows
@@ -17,7 +18,6 @@ from tests.llm.conftest import odd_rows
 def test_token_lists_round_trip(spark, odd_docs, tokenizer_dir, tmp_path):
     file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     token_lists.write_token_lists(odd_docs, str(tmp_path / "lists"), file)
     stored = token_lists.read_token_lists(spark, str(tmp_path / "lists"))
     want = sorted((-1 if i is None else i, [*plain.encode(t or "", add_special_tokens=False).ids, 2]) for i, t, *_ in odd_rows())
@@ -50,6 +50,23 @@ def test_ids_that_no_text_gives_decode_as_the_library_does(tokenizer_dir):
         assert got == [decoder.tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
 
 
+def test_special_tokens_in_a_text(tokenizer_dir):
+    plain = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    cache = PieceCache(plain, "Ġ", first_is_marked=False)
+    texts = ["a few <|endoftext|> words", "<|endoftext|>", "<|endoftext|> first", "in<|endoftext|>side a word", "a few words", ""]
+    assert cache.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert plain.token_to_id("<|endoftext|>") in np.frombuffer(cache.encode(texts[:1])[0], dtype="<u4")
+
+
+def test_last_stage_of_the_pipeline_decodes(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
+    rows = [(1, "two  words", "x"), (2, None, "x"), (3, "a mark \u2581 that becomes a space", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
+    found = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    assert found.columns == [*docs.columns, "token_ids_1", "round_trip"]
+    assert {r.doc_id: r.round_trip for r in found.collect()} == {1: True, 2: True, 3: False}
+
+
 def test_a_full_word_cache_starts_anew(tokenizer_dir):
     plain = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     cache = PieceCache(plain, "Ġ", first_is_marked=False, room=850)
