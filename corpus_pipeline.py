@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.llm import exact, mixing, near, outliers, sentence_pieces
-from murmur.llm.tables import documents, stored
+from murmur.llm.tables import documents, stored, unused_names
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,9 +36,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     return mixing.mixed_documents(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of every text as ``token_ids``."""
-    return sentence_pieces.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def encode_and_decode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Add the SentencePiece ids of every text as ``token_ids``, and as ``round_trip`` whether they decode to that text.
+
+    Where ``docs`` has such a column, the new one gets a number behind its name."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids, check = unused_names(docs, "token_ids", "round_trip")
+    return sentence_pieces.encode_pieces(docs, model, ids_column=ids, check_column=check)
 
 
 STAGES = [
@@ -46,7 +50,7 @@ STAGES = [
     ("exact dedup", keep_one_copy),
     ("n-gram Jaccard join", keep_one_version),
     ("mixing sources to target weights", mix_sources),
-    ("SentencePiece encoding", encode),
+    ("SentencePiece encoding and decoding", encode_and_decode),
 ]
 
 
