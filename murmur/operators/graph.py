@@ -20,14 +20,34 @@ work replayed after a lost executor stay one round long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.session import ensure_lineage_dir
 
 
-# Largest node count for which the rank table is broadcast each round.
-BROADCAST_NODES = 1_000_000
+# Edges that one task of a PageRank round handles, once there are enough for every core.
+EDGES_PER_TASK = 500_000
+
+
+@contextmanager
+def _fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Tables that are cut meanwhile keep their partitioning, with this many partitions, and their order.
+
+    Adaptive execution settles on a layout only as it runs, so its tables come back
+    without one and every join would shuffle them again."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -49,15 +69,15 @@ def pagerank(
     out-edges.  Iterates until the L1 change is below ``tol``.  Returns
     (node, rank).
 
-    The normalised edge table is checkpointed once.  Each round joins it
-    with the rank table (one row per node): broadcast when the measured node
-    count allows, otherwise a shuffle join in which adaptive execution splits
-    skewed partitions, so a node with a huge out-degree is not left to one
-    task."""
-    nodes = nodes.select("node").distinct()
+    Edges are laid out by source and ranks by node, both once, so a round
+    joins them where they lie and shuffles only the sums per destination.
+    Nothing but a round's two totals reaches the driver."""
+    spark = edges.sparkSession
+    nodes = _cut(nodes.select("node").distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
+    edges = _cut(edges.select("src", "dst", "w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     norm = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
@@ -66,29 +86,30 @@ def pagerank(
         .select("node", F.lit(1.0 / n).alias("rank"), F.coalesce("has_out", F.lit(False)).alias("has_out"))
     )
     dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    # The rank table has one row per node; with n measured, it is broadcast
-    # when small enough, leaving one shuffle (the per-destination sum) a round.
-    small = n <= BROADCAST_NODES
-    for _ in range(max_iter):
-        senders = ranks.select(F.col("node").alias("src"), "rank")
-        contrib = (
-            norm.join(F.broadcast(senders) if small else senders, "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
-        new = ranks.join(F.broadcast(contrib) if small else contrib, "node", "left").select(
-            "node", updated.alias("rank"), "has_out", F.abs(F.col("rank") - updated).alias("diff")
-        )
-        new = _cut(new)
-        change, dangling = new.select(
-            F.coalesce(F.sum("diff"), F.lit(0.0)),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-        ).first()
-        ranks = new.drop("diff")
-        if change < tol:
-            return ranks.select("node", "rank")
+    partitions = max(spark.sparkContext.defaultParallelism, norm.count() // EDGES_PER_TASK)
+    with _fixed_layout(spark, partitions):
+        norm = _cut(norm.repartition(partitions, "src").sortWithinPartitions("src"))
+        ranks = _cut(ranks.repartition(partitions, "node").sortWithinPartitions("node"))
+        for _ in range(max_iter):
+            senders = ranks.select(F.col("node").alias("src"), "rank")
+            contrib = (
+                norm.join(senders.hint("merge"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+            )
+            base = (1.0 - damping) / n + damping * dangling / n
+            updated = F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
+            new = ranks.join(contrib.hint("merge"), "node", "left").select(
+                "node", updated.alias("rank"), "has_out", F.abs(F.col("rank") - updated).alias("diff")
+            )
+            new = _cut(new)
+            change, dangling = new.select(
+                F.coalesce(F.sum("diff"), F.lit(0.0)),
+                F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+            ).first()
+            ranks = new.drop("diff")
+            if change < tol:
+                return ranks.select("node", "rank")
     raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds; raise max_iter or tol")
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from murmur.operators import graph
 from murmur.operators.graph import chain_roots, connected_components, pagerank
 from murmur.plans import graphs, inputs
 
@@ -168,3 +169,21 @@ def test_a_long_chain_is_one_component(spark):
     order = sorted(range(300), key=lambda i: (i * 7919) % 300)
     edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
     assert {r["component"] for r in connected_components(edges).collect()} == {0}
+
+
+def test_pagerank_rounds_do_not_broadcast(spark, monkeypatch):
+    """Rank tables stay on the executors, and edges are not shuffled again in every round."""
+    plans = []
+    cut = graph._cut
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(graph, "_cut", noted)
+    nodes = spark.createDataFrame([(c,) for c in "abc"], "node string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("b", "a", 1.0)], "src string, dst string, w double")
+    assert pagerank(nodes, edges).count() == 3
+    rounds = plans[-5:]
+    assert not any("Broadcast" in plan for plan in rounds)
+    assert all(plan.count("Exchange") == 1 for plan in rounds)
