@@ -74,3 +74,18 @@ def test_topic_propagation_rounds(spark, scratch_dir):
     assert got["#far"][:2] == ("Ball", 1)  # tie 1:1 between Ball and Kick goes to the earlier topic
     assert got["#next"] == ("Ball", 2, 1)
     assert "#alone" not in got
+
+
+def test_replayed_bucket_comes_from_many_files(spark, scratch_dir):
+    rows = [(f"m{i}", T0 + dt.timedelta(days=i % 2)) for i in range(400)] + [("alone", T0 + dt.timedelta(days=5))]
+    staged = os.path.join(scratch_dir, "staged")
+    assert stage_by_arrival(spark.createDataFrame(rows, FEED_RAW), "received_at", staged) == 3
+    files = [len([f for f in names if f.endswith(".parquet")]) for _, _, names in os.walk(staged)]
+    assert sum(files) > 3 and max(files) == 1
+    batches = []
+    query = read_staged(spark, staged, FEED_RAW).writeStream.trigger(availableNow=True).option(
+        "checkpointLocation", os.path.join(scratch_dir, "c")
+    ).foreachBatch(lambda df, _: batches.append(sorted(r["value"] for r in df.collect()))).start()
+    query.awaitTermination()
+    days = [sorted(f"m{i}" for i in range(400) if i % 2 == day) for day in (0, 1)]
+    assert batches == [*days, ["alone"]]
