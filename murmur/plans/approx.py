@@ -1,6 +1,7 @@
 """Approximate reports for cheap dashboards at scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg`` per hashtag,
+``approx_count_distinct`` per day), quantiles the
 Greenwald-Khanna sketch behind ``percentile_approx``, and heavy hitters the
 mergeable Misra-Gries summaries of ``murmur.operators.sketches``.  Each keeps
 per-partition state of fixed size, so the shuffle does not grow with the
@@ -18,10 +19,11 @@ from murmur.operators.sketches import heavy_hitters
 from murmur.plans.inputs import current_posts
 from murmur.plans.sentiment import english_topic_lines
 
-# Relative standard deviation asked of the distinct-count sketches: the
-# per-tag estimate must stay within 5% (five deviations at 0.01), the daily
-# one within 2% (four deviations at 0.005).
-TAG_RSD = 0.01
+# Size of a hashtag's distinct-count sketch, as the logarithm of its registers: the
+# estimate must stay within 5%, which is over five standard deviations at 14.  Such a
+# sketch grows with the accounts it has seen, so the many rare hashtags take little memory.
+TAG_SKETCH_BITS = 14
+# Relative standard deviation asked of the daily sketches, which must stay within 2% (four deviations).
 DAILY_RSD = 0.005
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -37,7 +39,7 @@ def tag_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _hashtag_rows(spark, base_dir)
     return rows.groupBy("tag").agg(
         F.count(F.lit(1)).alias("mentions"),
-        F.approx_count_distinct("user_id", TAG_RSD).cast("double").alias("users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", TAG_SKETCH_BITS)).cast("double").alias("users_est"),
     )
 
 
