@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from murmur.functions.text import clean_text, words
 from murmur.plans.inputs import current_posts, english_posts, lines_of, topic_dictionary
 from murmur.plans.trends import hashtag_count_history
+from murmur.session import scratch_root
 from murmur.sources.tables import read_table
 
 HASHED_FEATURES = 1 << 14
@@ -51,6 +52,15 @@ def _labelled_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     ).where(F.size("words") > 0)
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, written once, for models that read their rows many times.
+
+    Otherwise every pass would pick the current posts anew, which shuffles whole posts."""
+    path = scratch_root(df.sparkSession, purpose) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _held_out(df: DataFrame) -> DataFrame:
     # Deterministic split by post id, so a post's lines stay on one side.
     return df.withColumn("held_out", F.pmod(F.xxhash64("post_id"), F.lit(1000)) < int(HELD_OUT_SHARE * 1000))
@@ -59,7 +69,7 @@ def _held_out(df: DataFrame) -> DataFrame:
 def fit_topic_classifier(spark: SparkSession, base_dir: str):
     """Fit on the training share of labelled lines.  Returns the fitted
     pipeline, the labelled lines (with ``held_out``) and the unlabelled lines."""
-    lines = _held_out(_labelled_lines(spark, base_dir))
+    lines = _stored(_held_out(_labelled_lines(spark, base_dir)), "topic-lines")
     labelled = lines.where(F.col("topic").isNotNull())
     model = fit_topics(labelled.where(~F.col("held_out")))
     return model, labelled, lines.where(F.col("topic").isNull())
