@@ -129,6 +129,7 @@ def post_topic_clusters(spark: SparkSession, base_dir: str, k: int = 8, features
     """Cluster of each post with cleaned words, by k-means on unit TF-IDF vectors."""
     posts = current_posts(spark, base_dir).where(F.col("text").isNotNull())
     docs = posts.select("post_id", words(clean_text(F.col("text"))).alias("words")).where(F.size("words") > 0)
+    docs = _stored(docs, "post-words")
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="tf", numFeatures=features),

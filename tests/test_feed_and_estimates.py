@@ -262,3 +262,13 @@ def test_clusters_cover_posts(spark, tiny_dir):
     rows = out.collect()
     assert len(rows) == len({r["post_id"] for r in rows}) > 0
     assert {r["cluster"] for r in rows} <= set(range(4))
+
+
+def test_models_pick_the_current_posts_once(spark, tiny_dir):
+    for model in (models.topic_text_classifier, models.post_topic_clusters):
+        assert not [f for f in model(spark, tiny_dir).inputFiles() if "statuses" in f]
+
+
+def test_sketches_of_rare_hashtags_are_small(spark, tiny_dir):
+    plan = approx.tag_reach_approx(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
