@@ -10,6 +10,7 @@ pages.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -21,32 +22,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from murmur.llm.piece_cache import PieceCache
+from murmur.llm.piece_cache import ColumnPieceCache
+from murmur.llm.wordstream import row_slices, text_bytes
 
-TEXTS_PER_CALL = 256
+BYTES_PER_CALL = 4 << 20
 
 
 @lru_cache(maxsize=1)
-def byte_level_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+def byte_level_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Encoder for the JSON text of a byte-level BPE tokenizer; the text of a special token gives that token.
 
     Kept between the tasks of a worker, with the words it has seen."""
-    return PieceCache(Tokenizer.from_str(definition), "Ġ", first_is_marked=False).encode
+    return ColumnPieceCache(Tokenizer.from_str(definition), "Ġ").encode_column
 
 
 def _encoding(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(definition)
-        end, first = np.array([end_id], dtype="<u4").tobytes(), 0
+        # The tasks fill the cores already; threads of the library would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder, first = byte_level_encoder(definition), 0
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_PER_CALL):
-                rows = batch.slice(at, TEXTS_PER_CALL)
-                ids = [x + end for x in encoder([t or "" for t in rows.column(1).to_pylist()])]
-                sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                lists = pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
-                )
+            for at, past in row_slices(text_bytes(batch.column(1))[1], BYTES_PER_CALL):
+                rows = batch.slice(at, past - at)
+                ids, bounds = encoder(rows.column(1))
+                ids = np.insert(ids, bounds[1:], end_id)
+                bounds = bounds.astype(np.int64) + np.arange(len(bounds))
+                sizes = np.diff(bounds)
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(sizes), pa.array(first + bounds[:-1]), lists],
                     names=["id", "n_tokens", "first", "tokens"],

@@ -6,12 +6,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from murmur.llm import sentence_pieces, token_lists
-from murmur.llm.piece_cache import PieceCache
+from murmur.llm.piece_cache import ColumnPieceCache, PieceCache
 from tests.llm.conftest import odd_rows
 
 
@@ -73,3 +74,17 @@ def test_a_full_word_cache_starts_anew(tokenizer_dir):
     for texts in (["a few words", "two  spaces"], ["a few other words here", "few\n lines"], ["words of a few"]):
         want = [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
         assert cache.encode(texts) == want
+
+
+def test_common_words_are_encoded_once(tokenizer_dir):
+    plain = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    cache, learnt = ColumnPieceCache(plain, "Ġ", room=2000), []
+    encode_alone = cache._encode_alone
+    cache._encode_alone = lambda pieces: learnt.extend(pieces) or encode_alone(pieces)
+    odd = ["", None, " ", "a  b\n c", "x \n", "\n y", "in<|endoftext|>side a word", "Ġ a Ġb", "é ü 漢字 ☃ it's"]
+    for k in range(40):
+        texts = [f"the common words {' '.join(f'rare{k}x{i}' for i in range(20))} of a text", *odd]
+        ids, bounds = cache.encode_column(pa.array(texts))
+        want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == want
+    assert len(cache.pieces) < 200 and learnt.count("common") == 1 and learnt.count("rare0x0") == 1
